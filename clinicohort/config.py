@@ -59,3 +59,27 @@ def default_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Operators that run pandas code inside tasks call this first. When the package is already
+    installed on the executors (``--py-files`` or an environment), the extra copy is harmless.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="clinicohort-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "clinicohort"), "zip", root_dir=os.path.dirname(package_dir), base_dir="clinicohort"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
