@@ -113,8 +113,12 @@ def standard_transformer(fitted: Mapping[str, tuple]) -> SQLTransformer:
     return _replace_columns(parts, list(fitted))
 
 
-def fill_transformer(values: Mapping[str, object]) -> SQLTransformer:
-    parts = [f"coalesce({_q(c)}, {_lit(v)}) AS {_q(c)}" for c, v in values.items()]
+def fill_transformer(values: Mapping[str, object], nan_as_null: bool = False) -> SQLTransformer:
+    if nan_as_null:
+        parts = [f"coalesce(CASE WHEN isnan({_q(c)}) THEN NULL ELSE {_q(c)} END, {_lit(v)}) AS {_q(c)}"
+                 for c, v in values.items()]
+    else:
+        parts = [f"coalesce({_q(c)}, {_lit(v)}) AS {_q(c)}" for c, v in values.items()]
     return _replace_columns(parts, list(values))
 
 
