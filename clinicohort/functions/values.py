@@ -29,9 +29,14 @@ def null_placeholders(c: str | Column, tokens: Iterable[str] = presets.NULL_TOKE
     return F.when(~c.isin(list(tokens)), c)
 
 
+def strip_space(c: str | Column) -> Column:
+    """Remove surrounding white space of any kind (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def trim_or_null(c: str | Column, tokens: Iterable[str] = ()) -> Column:
     """Trim surrounding white space; an empty result or a placeholder becomes NULL."""
-    t = F.trim(col(c))
+    t = strip_space(c)
     bad = [""] + list(tokens)
     return F.when(~t.isin(bad), t)
 
