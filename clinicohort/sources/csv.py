@@ -1,7 +1,7 @@
 """CSV folders with a header that read back exactly what was written.
 
 Writing quotes fields holding the delimiter, quotes or line breaks and doubles inner quotes;
-white space is kept; nulls are empty fields and empty texts are quoted, so the two stay distinct;
+white space is kept; nulls are written as \\N and empty texts as "", so the two stay distinct;
 timestamps keep microseconds. Reading uses the declared schema, never inference.
 """
 
@@ -19,6 +19,8 @@ _COMMON = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
+    # Nulls are written as \N so that an empty text ("") stays distinct from a missing value.
+    "nullValue": "\\N",
 }
 
 
@@ -30,7 +32,6 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("quoteAll", "false")
-        .option("emptyValue", '""')
         .csv(path)
     )
 
