@@ -156,7 +156,7 @@ def named_readings(chartevents: DataFrame, labevents: DataFrame, d_items: DataFr
         F.lit("labevents").alias("source"), F.col("labevent_id").alias("reading_id"), "subject_id", "itemid",
         "charttime", "valuenum",
     )
-    # The item dictionary is a fixed reference table; Spark broadcasts it when its size allows.
+    # The item dictionary is a fixed lookup table; Spark broadcasts it when its size allows.
     names = d_items.select("itemid", "label")
     return chart.unionByName(labs).join(names, "itemid").select(
         "source", "reading_id", "subject_id", "itemid", "label", "charttime", "valuenum"
