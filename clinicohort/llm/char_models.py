@@ -32,19 +32,17 @@ class CharModel:
         symbol = {ord(c): i + 1 for i, group in enumerate(self.groups) for c in group}
         table = _array([symbol.get(c, 0) for c in range(128)], "int")
         codes = F.transform(F.split(text, ""), lambda c: F.get(table, F.least(F.ascii(c), F.lit(127))))
-        padded = F.concat(F.array(*[F.lit(0)] * self.order), codes)
-        gram = lambda i, all_codes: sum(
-            (F.get(all_codes, i + k) * F.lit(self.size ** (self.order - k)) for k in range(self.order)), F.get(all_codes, i + self.order)
-        )
-        return F.when(text == "", F.expr("cast(array() as array<int>)")).otherwise(
-            F.transform(codes, lambda _, i: gram(i, padded))
-        )
+        grams = codes
+        for _ in range(self.order):
+            # One place further right, each gram meets the next character; the last has none and gives null.
+            grams = F.zip_with(F.concat(F.array(F.lit(0)), grams), codes, lambda g, c: g * F.lit(self.size) + c)
+        return F.when(text == "", F.expr("cast(array() as array<int>)")).otherwise(grams)
 
     def fit(self, samples: DataFrame, text: str, label: str) -> list[float] | None:
         """Log ratio (true over false label) of every n-gram; None unless both labels occur."""
         grams = samples.select(F.col(label).alias("label"), F.explode(self.grams(F.col(text))).alias("gram"))
         tallies: dict[bool, dict[int, int]] = {True: {}, False: {}}
-        for row in grams.where("label is not null").groupBy("label", "gram").count().collect():
+        for row in grams.where("label is not null and gram is not null").groupBy("label", "gram").count().collect():
             tallies[row["label"]][row["gram"]] = row["count"]
         if not tallies[True] or not tallies[False]:
             return None
@@ -72,7 +70,7 @@ class CharModel:
     def ratio(self, text: Column, table: list[float]) -> Column:
         """Mean log ratio per character; 0 for the empty text."""
         ratios = _array(table, "double")
-        total = F.aggregate(self.grams(text), F.lit(0.0), lambda s, g: s + F.get(ratios, g))
+        total = F.aggregate(self.grams(text), F.lit(0.0), lambda s, g: s + F.coalesce(F.get(ratios, g), F.lit(0.0)))
         return F.coalesce(total / F.nullif(F.length(text), F.lit(0)), F.lit(0.0))
 
 

@@ -36,9 +36,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def hashed_share(columns: list[str | Column], share: float) -> Column:
-    """True for about ``share`` of the rows, decided by a hash of ``columns``: a repeatable sample."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, share)))
+def sampled(df: DataFrame, rows: int, seed: int = 1) -> DataFrame:
+    """About ``rows`` random rows of ``df`` for fitting a model, or all if it has no more; kept."""
+    total = df.count()
+    return kept(df.sample(rows / total, seed) if total > rows else df)
 
 
 class Memo(dict):

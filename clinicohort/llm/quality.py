@@ -4,8 +4,6 @@ Overlapping heuristic labellers vote good, bad or not at all on every text. Expe
 the counts of vote patterns estimates how reliable each labeller is, without any labelled data, and
 gives each pattern a posterior probability. The posteriors then train a linear scorer on hashed word
 shapes, which also judges texts on which all labellers are silent.
-
-One pass over the texts yields votes and hashed features; everything later works on that small table.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicohort.config import ship_package
-from clinicohort.llm.common import hashed_share, kept, whole
+from clinicohort.llm.common import sampled, whole
 
 GOOD, SILENT, BAD = 1, 0, -1
 SIZE = 1 << 12
@@ -68,7 +66,8 @@ def describe(text: str) -> tuple[list[int], list[int], list[float]]:
     values = {zlib.crc32(s) % SIZE: 0.0 for s in shapes}
     for shape, count in shapes.items():
         values[zlib.crc32(shape) % SIZE] += count / n
-    for name, value in ((b"repeats", repeats), (b"echoed", echoed), (b"top", top if n >= 20 else 0.0)):
+    whole = ((b"plain", plain), (b"repeats", repeats), (b"echoed", echoed), (b"top", top if n >= 20 else 0.0))
+    for name, value in whole:
         values[zlib.crc32(b"\0" + name) % SIZE] = values.get(zlib.crc32(b"\0" + name) % SIZE, 0.0) + value
     return votes, list(values), [v**0.5 for v in values.values()]
 
@@ -102,7 +101,7 @@ def fit_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> L
     return model
 
 
-def fit_scorer(index: list[np.ndarray], value: list[np.ndarray], target: np.ndarray, rounds: int = 300, l2: float = 1e-4) -> np.ndarray:
+def fit_scorer(index: list[np.ndarray], value: list[np.ndarray], target: np.ndarray, rounds: int = 1500, l2: float = 1e-5) -> np.ndarray:
     """Weights of a logistic scorer (the last is the intercept), by accelerated gradient steps."""
     row = np.repeat(np.arange(len(index)), [len(i) for i in index])
     at, x = np.concatenate(index), np.concatenate(value)
@@ -120,8 +119,8 @@ def fit_scorer(index: list[np.ndarray], value: list[np.ndarray], target: np.ndar
 def score_quality(df: DataFrame, text: str = "text", sample_rows: int = 20_000, threshold: float = 0.5) -> DataFrame:
     """``df`` with ``quality`` (0 to 1) and ``kept`` (quality at least ``threshold``), in that order last.
 
-    The labellers are estimated on all rows. The scorer is fitted on about ``sample_rows`` rows chosen by
-    a hash of their features; this bound is on the fit alone. Null and wordless texts are rejected. An
+    Labellers and scorer are fitted on about ``sample_rows`` random rows, whose votes and hashed features (not
+    texts) go to the driver; all rows are scored. Null and wordless texts are rejected. An
     empty table stays empty. Columns of ``df`` with the two result names are replaced.
     """
     ship_package(df.sparkSession)
@@ -132,16 +131,12 @@ def score_quality(df: DataFrame, text: str = "text", sample_rows: int = 20_000,
         for part in texts:
             yield pd.DataFrame([describe(t) for t in part], columns=["votes", "at", "value"])
 
-    small = kept(df.select(features(whole(text)).alias("f")).select("f.*"))
-    patterns = small.groupBy("votes").count().toPandas()
-    if patterns.empty:
-        return df.withColumns({"quality": F.lit(0.0), "kept": F.lit(False)})
-    votes = np.array([list(v) for v in patterns["votes"]])
-    labellers = fit_labellers(votes, patterns["count"].to_numpy())
-    rows = small.where(hashed_share(["at", "value"], sample_rows / patterns["count"].sum())).toPandas()
+    rows = sampled(df.select(whole(text).alias("text")), sample_rows).select(features("text").alias("f")).select("f.*").toPandas()
     if rows.empty:
-        rows = small.toPandas()
-    target = labellers.posterior(np.array([list(v) for v in rows["votes"]]))
+        return df.withColumns({"quality": F.lit(0.0), "kept": F.lit(False)})
+    votes = np.array([list(v) for v in rows["votes"]])
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    target = fit_labellers(patterns, counts).posterior(votes)
     weights = fit_scorer([np.asarray(a) for a in rows["at"]], [np.asarray(v) for v in rows["value"]], target)
 
     @F.pandas_udf("double")

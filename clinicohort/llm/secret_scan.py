@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicohort.llm.char_models import CharModel, threshold
-from clinicohort.llm.common import hashed_share, kept, whole
+from clinicohort.llm.common import kept, sampled, whole
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds and patterns, in the order used for spans with equal starts. An assigned value needs 8 characters,
@@ -32,15 +32,16 @@ def _spans(text: Column, pattern: str, kind: int, accept) -> Column:
     A match starts after the text between the matches before it and those matches themselves.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern)
-    pieces = F.transform(matches, lambda m, i: F.struct(F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("size"), accept(m).alias("good")))
+    # The text after the last match has no partner and becomes a piece that is not accepted.
+    piece = lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("size"), accept(m).alias("good"))
+    pieces = F.zip_with(matches, F.split(text, pattern), piece)
     start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPAN})").alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         first = state["at"] + piece["gap"]
         end = first + piece["size"]
         span = F.struct(first.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(piece["good"], F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+        return F.struct(end.alias("at"), F.when(piece["good"] & piece["size"].isNotNull(), F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
     none = F.expr(f"cast(array() as {SPAN})")
     return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda s: s["found"])).otherwise(none)
@@ -48,15 +49,14 @@ def _spans(text: Column, pattern: str, kind: int, accept) -> Column:
 
 def _base_spans(text: Column) -> Column:
     long_enough = lambda m: F.length(F.regexp_extract(m, ASSIGNMENT, 2)) >= 8
-    every = lambda m: F.lit(True)
+    every = lambda m: m.isNotNull()
     found = [_spans(text, p, kind, long_enough if p == ASSIGNMENT else every) for kind, (_, p) in enumerate(BASE)]
     return F.array_sort(F.concat(*found))
 
 
 def _samples(df: DataFrame, text: str, sample_rows: int) -> DataFrame:
     """Secret parts found by the patterns (true) and other long words (false) of a sample of texts."""
-    total = df.count()
-    part = df.select(whole(text).alias("text")).where(hashed_share(["text"], sample_rows / max(1, total)))
+    part = sampled(df.select(whole(text).alias("text")), sample_rows)
     values = [F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(2)), *[F.regexp_extract_all("text", F.lit(p), F.lit(0)) for _, p in BASE[1:]]]
     secret = part.select(F.explode(F.concat(*values)).alias("value"), F.lit(True).alias("random")).where("length(value) >= 16")
     plain = part.select(F.regexp_replace("text", "|".join(p for _, p in BASE), " ").alias("text"))
@@ -64,11 +64,11 @@ def _samples(df: DataFrame, text: str, sample_rows: int) -> DataFrame:
     return kept(secret.union(words))
 
 
-def scan_secrets(df: DataFrame, text: str = "text", sample_rows: int = 20_000, false_alarms: float = 0.0001) -> DataFrame:
+def scan_secrets(df: DataFrame, text: str = "text", sample_rows: int = 20_000, false_alarms: float = 0.001) -> DataFrame:
     """``df`` with ``base_spans`` and ``spans``: arrays of (start, kind, end) sorted by start, then kind.
 
     ``kind`` is a position in ``NAMES``. ``spans`` adds to the base spans the random-looking tokens that do not
-    overlap any of them. The models are fitted on about ``sample_rows`` texts chosen by a hash; patterns and
+    overlap any of them. The models are fitted on about ``sample_rows`` random texts; patterns and
     models are applied to all texts. Null counts as the empty text. If the sample holds no secrets or no
     ordinary words, only the base spans are found. Columns with the result names are replaced.
     """

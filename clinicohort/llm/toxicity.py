@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicohort.config import ship_package
-from clinicohort.llm.common import hashed_share, kept, whole
+from clinicohort.llm.common import sampled, whole
 
 #: Terms that name groups of people, in sets whose members are swapped for one another.
 IDENTITY_TERMS = (
@@ -85,17 +85,17 @@ def train(
 ) -> tuple[dict[str, float], float]:
     """Weight of each feature, and the intercept, from rows with a label of 0 or 1.
 
-    Fitted on about ``sample_rows`` labelled rows chosen by a hash of the text. A feature is used if it
+    Fitted on about ``sample_rows`` random labelled rows. A feature is used if it
     is in at least ``min_texts`` of them and ``min_lift`` times as frequent under one label as under the
     other, or if it names a group. Rows without a label are skipped; without any, all texts score 0.5.
     """
     ship_package(labelled.sparkSession)
     known = labelled.where(F.col(f"`{label}`").isin(0, 1)).select(whole(text).alias("text"), F.col(f"`{label}`").cast("int").alias("label"))
+    known = sampled(known, sample_rows)
     totals = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if not totals:
         return {}, 0.0
-    share = sample_rows / sum(totals.values())
-    known = kept(known.where(hashed_share(["text"], share))) if share < 1 else kept(known)
+    n0, n1 = max(1, totals.get(0, 0)), max(1, totals.get(1, 0))
     names = {w for group in terms for w in group}
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,10 +104,9 @@ def train(
             for t, y in zip(batch["text"], batch["label"]):
                 found[y].update(features(t))
         every = list(found[0] | found[1])
-        yield pd.DataFrame({"feature": every, "n0": [found[0][f] for f in every], "n1": [found[1][f] for f in every]})
+        for part in (every[i : i + 50_000] for i in range(0, len(every), 50_000)):
+            yield pd.DataFrame({"feature": pd.Series(part, dtype=object), "n0": [found[0][f] for f in part], "n1": [found[1][f] for f in part]})
 
-    rows = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    n0, n1 = max(1, rows.get(0, 0)), max(1, rows.get(1, 0))
     tally = known.mapInPandas(counts, "feature string, n0 long, n1 long").groupBy("feature").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
     lift = ((F.col("n1") + 0.5) / (n1 + 1)) / ((F.col("n0") + 0.5) / (n0 + 1))
     useful = (F.col("n0") + F.col("n1") >= min_texts) & ((lift >= min_lift) | (lift <= 1 / min_lift))

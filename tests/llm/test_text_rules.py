@@ -46,14 +46,14 @@ def test_random_strings_are_told_from_identifiers(spark):
     made_up = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n))
     words = ["configuration", "transaction", "implementation", "management", "processing", "validation"]
     name = lambda: "_".join(rng.choices(words, k=2))
-    rows = [(i, f"call {name()} with token={made_up(24)} then {name()}") for i in range(400)]
+    rows = [(i, f"call {name()} with token={made_up(24)} then {name()}") for i in range(1200)]
     hidden = made_up(40)
-    rows += [(1000, f"see {name()} and {hidden} there"), (1001, f"only {name()} here")]
+    rows += [(5000, f"see {name()} and {hidden} there"), (5001, f"only {name()} here")]
     df = spark.createDataFrame(rows, "doc_id int, text string")
-    found = {r["doc_id"]: r["spans"] for r in secret_scan.scan_secrets(df).where("doc_id >= 1000").collect()}
-    assert [s["end"] - s["start"] for s in found[1000]] == [40] and found[1001] == []
-    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(df).where("doc_id >= 1000").collect()}
-    assert masked[1000].endswith("and [secret] there") and masked[1001] == rows[-1][1]
+    found = {r["doc_id"]: r["spans"] for r in secret_scan.scan_secrets(df).where("doc_id >= 5000").collect()}
+    assert [s["end"] - s["start"] for s in found[5000]] == [40] and found[5001] == []
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(df).where("doc_id >= 5000").collect()}
+    assert masked[5000].endswith("and [secret] there") and masked[5001] == rows[-1][1]
 
 
 def test_url_rules_and_models(spark):
