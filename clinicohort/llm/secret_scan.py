@@ -21,6 +21,8 @@ ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 BASE = (("assign", ASSIGNMENT), ("access", "AKIA[A-Z0-9]{12,}"), ("hex", "[0-9a-f]{32,}"))
 #: Tokens that the character models judge.
 CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+#: Long tokens of letters alone or of digits alone: samples of ordinary identifiers.
+ORDINARY = "(?<![A-Za-z0-9+/_-])(?:[A-Za-z_-]{10,}|[0-9_-]{10,})(?![A-Za-z0-9+/_-])"
 MODEL = CharModel((*ascii_lowercase, *ascii_uppercase, "0123456789", "+/", "_-"), order=1)
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 NAMES = (*(kind for kind, _ in BASE), "random")
@@ -55,12 +57,12 @@ def _base_spans(text: Column) -> Column:
 
 
 def _samples(df: DataFrame, text: str, sample_rows: int) -> DataFrame:
-    """Secret parts found by the patterns (true) and other long words (false) of a sample of texts."""
+    """Secret parts found by the patterns (true) and ordinary identifiers (false) of a sample of texts."""
     part = sampled(df.select(whole(text).alias("text")), sample_rows)
     values = [F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(2)), *[F.regexp_extract_all("text", F.lit(p), F.lit(0)) for _, p in BASE[1:]]]
     secret = part.select(F.explode(F.concat(*values)).alias("value"), F.lit(True).alias("random")).where("length(value) >= 16")
     plain = part.select(F.regexp_replace("text", "|".join(p for _, p in BASE), " ").alias("text"))
-    words = plain.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_-]{10,}"), F.lit(0))).alias("value"), F.lit(False).alias("random"))
+    words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("value"), F.lit(False).alias("random"))
     return kept(secret.union(words))
 
 
