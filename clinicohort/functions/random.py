@@ -26,8 +26,3 @@ def uniform(seed: int, salt: str, keys: Sequence[str | Column]) -> Column:
     """A number in [0, 1) from the first eight hex digits of ``draw``."""
     digest = draw(seed, salt, keys)
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
-
-
-def draw_sql(seed: int, salt: str, key_sql: str) -> str:
-    """The same digest written in SQL (DuckDB or Spark), for one key expression."""
-    return f"md5('{seed}' || ':' || '{salt}' || ':' || CAST({key_sql} AS VARCHAR))"

@@ -5,7 +5,7 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,9 +41,17 @@ def trim_or_null(c: str | Column, tokens: Iterable[str] = ()) -> Column:
     return F.when(~t.isin(bad), t)
 
 
+#: A decimal number, with an optional sign, fraction and exponent.
+DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
+
 def parse_number(c: str | Column) -> Column:
-    """Text read as a decimal number after trimming; NULL when it is not one."""
-    return F.trim(col(c)).try_cast("double")
+    """Text read as a decimal number after removing surrounding white space; NULL when it is not one.
+
+    Unlike a plain cast this rejects ``98.6F``, ``870d``, ``NaN`` and ``inf``.
+    """
+    t = strip_space(c)
+    return F.when(t.rlike(DECIMAL), t.try_cast("double"))
 
 
 def decode_censored(c: str | Column, token: str = presets.CENSORED_TOKEN, replacement: str = "0") -> Column:
@@ -54,11 +62,11 @@ def decode_censored(c: str | Column, token: str = presets.CENSORED_TOKEN, replac
 
 def parse_reading(c: str | Column) -> Column:
     """Lab text to number: placeholders and empty give NULL, '<0.1' gives 0, else the decimal value."""
-    t = F.trim(col(c))
+    t = strip_space(c)
     return (
         F.when(t.isNull() | t.isin("", *presets.NULL_TOKENS), F.lit(None).cast("double"))
         .when(t == F.lit(presets.CENSORED_TOKEN), F.lit(0.0))
-        .otherwise(t.try_cast("double"))
+        .otherwise(parse_number(t))
     )
 
 
@@ -72,14 +80,6 @@ def text_matches(c: str | Column, pattern: str) -> Column:
     return F.coalesce(col(c).rlike("(?iu)" + pattern), F.lit(False))
 
 
-def map_values(c: str | Column, mapping: Mapping, value_type: str = "string") -> Column:
-    """Look ``c`` up in a literal map; unknown keys give NULL."""
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), col(c)).cast(value_type)
-
-
 def prediction_text(prediction: str | Column) -> Column:
     """Class 0 reads as healthy, anything else as sick."""
     return F.when(col(prediction) == 0, F.lit(presets.HEALTHY_TEXT)).otherwise(F.lit(presets.SICK_TEXT))
@@ -92,4 +92,4 @@ def hour_feature_name(hour: int, variable: str, prefix: str = "patient_h") -> st
 
 def code_number(c: str | Column) -> Column:
     """A billing code read as a number after trimming ('0870' and '870.0' give 870)."""
-    return F.trim(col(c)).try_cast("double")
+    return parse_number(c)

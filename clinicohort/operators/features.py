@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,15 +67,14 @@ def standard_scale(df: DataFrame, columns: Sequence[str], fitted: Mapping | None
     return df.withColumns({c: standard_expr(c, *fitted[c]) for c in columns})
 
 
-def one_hot_levels(df: DataFrame, columns: Sequence[str], max_levels: int = 1000) -> dict[str, list]:
-    """Sorted distinct non-null values per column (a category list of bounded size)."""
+def one_hot_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """Sorted distinct non-null values per column, for indicator columns by name.
+
+    Use ``one_hot_stages`` to encode many levels: it makes one sparse vector instead of a column each."""
     levels = {}
     for c in columns:
-        values = df.filter(col(c).isNotNull()).select(col(c).alias("v")).distinct().orderBy("v").limit(max_levels + 1)
-        found = [r["v"] for r in values.collect()]
-        if len(found) > max_levels:
-            raise ValueError(f"column {c!r} has more than {max_levels} distinct values")
-        levels[c] = found
+        values = df.filter(col(c).isNotNull()).select(col(c).alias("v")).distinct().orderBy("v")
+        levels[c] = [r["v"] for r in values.collect()]
     return levels
 
 
@@ -122,12 +121,15 @@ def fill_transformer(values: Mapping[str, object], nan_as_null: bool = False) ->
     return _replace_columns(parts, list(values))
 
 
-def one_hot_transformer(levels: Mapping[str, Sequence]) -> SQLTransformer:
-    parts = []
-    for c, values in levels.items():
-        for v in values:
-            parts.append(f"coalesce(CAST({_q(c)} = {_lit(v)} AS INT), 0) AS {_q(f'{c}_{v}')}")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(parts) or '1 AS _none'} FROM __THIS__")
+def one_hot_stages(columns: Sequence[str]) -> tuple[list, list[str]]:
+    """Stages that encode each column as a sparse 0/1 vector, and the vectors' names.
+
+    Any number of levels is kept; null and values unseen in fitting give all zeros."""
+    if not columns:
+        return [], []
+    index, vectors = [f"{c}_index" for c in columns], [f"{c}_levels" for c in columns]
+    indexer = StringIndexer(inputCols=list(columns), outputCols=index, handleInvalid="keep", stringOrderType="alphabetAsc")
+    return [indexer, OneHotEncoder(inputCols=index, outputCols=vectors, dropLast=True)], vectors
 
 
 def _replace_columns(parts: list[str], names: list[str]) -> SQLTransformer:

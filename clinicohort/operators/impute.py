@@ -15,7 +15,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clinicohort.config import checkpoint_dir, ship_package
 from clinicohort.functions.values import col, nan_to_null
@@ -79,96 +78,85 @@ def ridge_impute(df: DataFrame, features: Sequence[str], alpha: float = 0.1) ->
     return work
 
 
+def _refilled(x: np.ndarray, observed: np.ndarray, fits: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
+    """``x`` after filling the gaps of one column after another, each from the then current others."""
+    for target, beta in fits:
+        gaps = ~observed[:, target]
+        x[gaps, target] = x[gaps] @ beta[:-1] + beta[-1]
+    return x
+
+
 def iterative_impute(
     df: DataFrame,
     features: Sequence[str],
     max_rounds: int = 10,
     tolerance: float = 1e-3,
-    alpha: float = 1e-6,
+    alpha: float = 1.0,
 ) -> tuple[DataFrame, int, float]:
-    """Chained ridge imputation: start from column means, then per round regress every column with
-    gaps on all the others (over its observed rows) and refresh its originally missing cells.
+    """Chained ridge imputation: start from column means, then in each round take the columns with gaps
+    in turn, regress each on the current others over its observed rows, and refresh its missing cells.
     Stops when no filled cell moves by more than ``tolerance`` x the column's observed range.
 
-    Each round needs one distributed pass: per-partition NumPy Gram matrices (one per target,
-    restricted to that target's observed rows) summed with ``Summarizer``. Returns the imputed
-    frame, the rounds run and the final largest relative change."""
+    Columns are scaled by their range. A fit takes one pass that sums small cross-product matrices; the
+    refreshed cells are recomputed from the round's fits, and written once per round. Returns the
+    imputed frame, the rounds run and the last largest relative change."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    features = list(features)
-    p = len(features)
     base = df.withColumns({f: nan_to_null(f) for f in features})
-    base = base.withColumns({f"_obs{i}": col(f).isNotNull() for i, f in enumerate(features)})
-    first = base.agg(*[F.avg(col(f)).alias(f"m{i}") for i, f in enumerate(features)],
-                     *[F.min(col(f)).alias(f"lo{i}") for i, f in enumerate(features)],
-                     *[F.max(col(f)).alias(f"hi{i}") for i, f in enumerate(features)],
-                     *[F.count_if(col(f).isNull()).alias(f"n{i}") for i, f in enumerate(features)]).first()
-    means = [first[f"m{i}"] for i in range(p)]
-    ranges = [((first[f"hi{i}"] or 0.0) - (first[f"lo{i}"] or 0.0)) or 1.0 for i in range(p)]
-    active = [i for i in range(p) if means[i] is not None]
-    gaps = [i for i in active if first[f"n{i}"] > 0]
-    work = base.withColumns({features[i]: F.coalesce(col(features[i]), F.lit(means[i])) for i in active})
-    work = work.checkpoint(eager=True)
-    rounds = 0
-    change = 0.0
+    first = base.agg(*[fn(col(f)).alias(f"{name}{i}") for i, f in enumerate(features)
+                       for name, fn in (("m", F.avg), ("lo", F.min), ("hi", F.max), ("n", F.count))],
+                     F.count(F.lit(1)).alias("rows")).first()
+    active = [i for i in range(len(features)) if first[f"n{i}"]]
     names = [features[i] for i in active]
-    obs_names = [f"_obs{i}" for i in active]
     q = len(active)
-    gap_pos = [active.index(i) for i in gaps]
+    mean = np.array([first[f"m{i}"] for i in active], float)
+    scale = np.array([(first[f"hi{i}"] - first[f"lo{i}"]) or 1.0 for i in active], float)
+    gaps = [t for t, i in enumerate(active) if first[f"n{i}"] < first["rows"]]
     if not gaps:
-        return work.drop(*[f"_obs{i}" for i in range(p)]), 0, 0.0
-    grams_schema = T.StructType([T.StructField("g", T.ArrayType(T.DoubleType()))])
+        return base, 0, 0.0
+    scaled = [F.coalesce((col(f) - F.lit(float(m))) / F.lit(float(s)), F.lit(0.0)) for f, m, s in zip(names, mean, scale)]
+    work = base.withColumns({"_x": F.array(*scaled), "_seen": F.array(*[col(f).isNotNull() for f in names])})
+    work = work.checkpoint(eager=True)
+    change = 0.0
 
-    for _ in range(max_rounds):
-        def partial_grams(batches):
-            acc = np.zeros((len(gap_pos), q + 1, q + 1))
+    def cross_products(target: int, fits: list):
+        def sums(batches):
+            total = np.zeros((q + 1, q + 1))
             for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = pdf[names].to_numpy(dtype=float)
-                xa = np.hstack([x, np.ones((len(x), 1))])
-                obs = pdf[obs_names].to_numpy(dtype=bool)
-                for t, pos in enumerate(gap_pos):
-                    rows = xa[obs[:, pos]]
-                    acc[t] += rows.T @ rows
-            yield pd.DataFrame({"g": [acc.ravel().tolist()]})
-
-        grams = work.select(*names, *obs_names).mapInPandas(partial_grams, grams_schema)
-        total = grams.select(array_to_vector("g").alias("v")).agg(Summarizer.sum(F.col("v")).alias("s"))
-        flat = np.array(total.select(vector_to_array("s").alias("a")).first()["a"])
-        flat = flat.reshape(len(gap_pos), q + 1, q + 1)
-        preds = {}
-        for t, pos in enumerate(gap_pos):
-            g = flat[t]
-            idx = [j for j in range(q) if j != pos] + [q]
-            xtx = g[np.ix_(idx, idx)]
-            xty = g[idx, pos]
-            reg = alpha * np.eye(len(idx))
-            reg[-1, -1] = 0.0
-            try:
-                beta = np.linalg.solve(xtx + reg, xty)
-            except np.linalg.LinAlgError:
-                beta = np.linalg.lstsq(xtx + reg, xty, rcond=None)[0]
-            expr = F.lit(float(beta[-1]))
-            for coef, j in zip(beta[:-1], idx[:-1]):
-                expr = expr + F.lit(float(coef)) * col(names[j])
-            preds[names[pos]] = (pos, expr)
-        staged = work.withColumns({
-            f"_new{pos}": F.when(col(obs_names[pos]), col(n)).otherwise(expr) for n, (pos, expr) in preds.items()
-        }).checkpoint(eager=True)
-        moved = staged.agg(*[
-            F.max(F.abs(F.col(f"_new{pos}") - col(n)) / F.lit(ranges[active[pos]])).alias(f"d{pos}")
-            for n, (pos, _) in preds.items()
-        ]).first()
-        change = max((moved[f"d{pos}"] or 0.0) for _, (pos, _) in preds.items())
-        work = staged.withColumns({n: F.col(f"_new{pos}") for n, (pos, _) in preds.items()}).drop(
-            *[f"_new{pos}" for _, (pos, _) in preds.items()]
-        )
-        rounds += 1
+                if len(pdf):
+                    seen = np.stack(pdf["_seen"])
+                    rows = _refilled(np.stack(pdf["_x"]).astype(float), seen, fits)[seen[:, target]]
+                    rows = np.hstack([rows, np.ones((len(rows), 1))])
+                    total += rows.T @ rows
+            yield pd.DataFrame({"g": [total.ravel().tolist()]})
+
+        parts = work.select("_x", "_seen").mapInPandas(sums, "g array<double>")
+        total = parts.select(array_to_vector("g").alias("v")).agg(Summarizer.sum(F.col("v")).alias("s"))
+        return np.array(total.select(vector_to_array("s").alias("a")).first()["a"]).reshape(q + 1, q + 1)
+
+    for rounds in range(1, max_rounds + 1):
+        fits: list[tuple[int, np.ndarray]] = []
+        for target in gaps:
+            gram = cross_products(target, list(fits))
+            others = [j for j in range(q + 1) if j != target]
+            penalty = alpha * np.diag([1.0] * (q - 1) + [0.0])
+            beta = np.zeros(q + 1)
+            beta[others] = np.linalg.solve(gram[np.ix_(others, others)] + penalty, gram[others, target])
+            fits.append((target, beta))
+
+        @F.pandas_udf("array<double>")
+        def refill(x: pd.Series, seen: pd.Series) -> pd.Series:
+            return pd.Series(list(_refilled(np.stack(x).astype(float), np.stack(seen), fits)))
+
+        work = work.withColumn("_new", refill("_x", "_seen")).checkpoint(eager=True)
+        moves = F.array_max(F.zip_with("_new", "_x", lambda a, b: F.abs(a - b)))
+        change = work.agg(F.max(moves).alias("c")).first()["c"] or 0.0
+        work = work.withColumn("_x", F.col("_new")).drop("_new")
         if change <= tolerance:
             break
-    return work.drop(*[f"_obs{i}" for i in range(p)]), rounds, change
+    filled = {f: F.coalesce(col(f), F.col("_x")[t] * F.lit(float(scale[t])) + F.lit(float(mean[t]))) for t, f in enumerate(names)}
+    return work.withColumns(filled).drop("_x", "_seen"), rounds, float(change)
 
 
 def knn_impute(df: DataFrame, features: Sequence[str], k: int = 5, key_col: str = "subject_id") -> DataFrame:

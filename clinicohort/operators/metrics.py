@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,7 +149,7 @@ def roc_auc(df: DataFrame, label: str, score: str, positive: int = 1) -> DataFra
     lower = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     with_below = table.withColumn("neg_below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
     agg = with_below.agg(
-        F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("num"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("num"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
     )
     return agg.select(F.try_divide(F.col("num"), F.col("P").cast("double") * F.col("N")).alias("auc"))
@@ -190,11 +190,3 @@ def extended_metrics(df: DataFrame, label: str, prediction: str, score: str, pos
     return base.unpivot([], ["f2", "f3", "balanced_accuracy"], "metric", "value").unionByName(
         ap.unpivot([], ["average_precision"], "metric", "value")
     )
-
-
-def metrics_table(spark: SparkSession, values: dict[str, float]) -> DataFrame:
-    """A (metric, value) table from already-computed numbers."""
-    return spark.createDataFrame(
-        [(k, None if v is None else float(v)) for k, v in values.items()],
-        T.StructType([T.StructField("metric", T.StringType()), T.StructField("value", T.DoubleType())]),
-    )

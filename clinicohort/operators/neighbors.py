@@ -72,7 +72,6 @@ def knn(
     group_col: str | None = None,
     exclude_self: bool = True,
     key_col: str = "rid",
-    max_rounds: int = 40,
 ) -> DataFrame:
     """(qkey, ckey, dist, nn_rank) for each query's ``k`` nearest candidates in the same group.
 
@@ -103,7 +102,7 @@ def knn(
 
     settled = []
     pending = qry
-    for _ in range(max_rounds):
+    while True:  # ends once the width exceeds twice the range of the data, if not before
         w = float(width)
         cell = F.array(*[F.floor(F.col(c) / F.lit(w)).cast("long") for c in fcols])
         q_cells = pending.withColumn("cell", cell)

@@ -17,14 +17,17 @@ from clinicohort.functions.random import uniform
 from clinicohort.operators.neighbors import knn
 from clinicohort.operators.ranking import exact_rank, rank_by_draw
 
-SYNTHETIC_SHIFT = 1 << 20  # room for this many synthetic rows per real row in a row key
+def with_row_keys(df: DataFrame, key_col: str = "subject_id") -> DataFrame:
+    """Add ``rid`` (``key_col`` as a long) and ``is_synthetic`` false."""
+    return df.withColumns({"rid": F.col(key_col).cast("long"), "is_synthetic": F.lit(False)})
 
 
-def with_row_keys(df: DataFrame, key_col: str = "subject_id") -> DataFrame:
-    """Add ``rid`` (a long, ordered like ``key_col``) and ``is_synthetic`` false."""
-    return df.withColumn("rid", F.col(key_col).cast("long") * F.lit(SYNTHETIC_SHIFT)).withColumn(
-        "is_synthetic", F.lit(False)
-    )
+def unique_keys(df: DataFrame) -> DataFrame:
+    """Replace the two-part key (``rid``, ``copy``) of resampled rows by their rank in that order."""
+    if "copy" not in df.columns:
+        return df
+    ranked = exact_rank(df, [F.asc("rid"), F.asc("copy")], rank_col="_row")
+    return ranked.withColumn("rid", F.col("_row").cast("long")).drop("_row", "copy").checkpoint(eager=True)
 
 
 def class_sizes(df: DataFrame, target: str) -> dict[int, int]:
@@ -70,7 +73,8 @@ def _synthesise(real: DataFrame, quotas: DataFrame, neighbours: DataFrame, featu
     rows = picked.join(base, "rid").join(other, "_nb", "left")
     u = uniform(seed, salt + "-gap", ["rid", "j"])
     synth = rows.select(
-        (F.col("rid") + F.col("j")).alias("rid"),
+        "rid",
+        F.col("j").cast("long").alias("copy"),
         *[
             F.when(F.col("_nb").isNull(), F.col(f"_x{i}"))
             .otherwise(F.col(f"_x{i}") + u * (F.col(f"_y{i}") - F.col(f"_x{i}")))
@@ -88,8 +92,9 @@ def smote(df: DataFrame, features: Sequence[str], target: str, seed: int = 42, k
     """Grow each smaller class to the largest with synthetic rows on segments between a row and one
     of its ``k`` nearest same-class rows (fewer when the class is small; a copy for a one-row class).
 
-    Input carries ``rid``; output has ``rid``, the features, the target and ``is_synthetic``."""
-    real = df.select("rid", *features, target, F.lit(False).alias("is_synthetic"))
+    Input carries ``rid``; output has ``rid`` and ``copy`` (together the row's key; ``copy`` is 0 for a real row
+    and counts its synthetic ones), the features, the target and ``is_synthetic``."""
+    real = df.select("rid", F.lit(0).cast("long").alias("copy"), *features, target, F.lit(False).alias("is_synthetic"))
     sizes = class_sizes(real, target)
     if len(sizes) < 2 or len(set(sizes.values())) == 1:
         return real
@@ -107,7 +112,7 @@ def adasyn(df: DataFrame, features: Sequence[str], target: str, seed: int = 42,
     """ADASYN: G = majority - minority rows; each minority row's share of G follows the share of
     majority rows among its k nearest rows of any class (floor, remainders to the largest
     fractions, ties by row key); synthetic rows lie towards one of its k nearest minority rows."""
-    real = df.select("rid", *features, target, F.lit(False).alias("is_synthetic"))
+    real = df.select("rid", F.lit(0).cast("long").alias("copy"), *features, target, F.lit(False).alias("is_synthetic"))
     sizes = class_sizes(real, target)
     if len(sizes) < 2:
         return real
@@ -142,6 +147,7 @@ def adasyn(df: DataFrame, features: Sequence[str], target: str, seed: int = 42,
 
 def edited_nearest_neighbours(df: DataFrame, features: Sequence[str], target: str, k: int = 3) -> DataFrame:
     """Drop rows whose k nearest other rows mostly carry a different label (ties by row key)."""
+    df = unique_keys(df)
     nb = knn(df, df, features, k, exclude_self=True)
     labels = df.select(F.col("rid").alias("ckey"), F.col(target).alias("_nb_cls"))
     mine = df.select(F.col("rid").alias("qkey"), F.col(target).alias("_cls"))
@@ -154,6 +160,7 @@ def edited_nearest_neighbours(df: DataFrame, features: Sequence[str], target: st
 
 def tomek_links_removed(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Drop both rows of every pair of opposite-label mutual nearest neighbours."""
+    df = unique_keys(df)
     nn = knn(df, df, features, 1, exclude_self=True).select("qkey", "ckey")
     labels = df.select(F.col("rid").alias("_k"), F.col(target).alias("_cls"))
     mutual = nn.alias("a").join(nn.alias("b"), (F.col("a.qkey") == F.col("b.ckey")) & (F.col("a.ckey") == F.col("b.qkey")))
@@ -169,7 +176,7 @@ def random_oversample(df: DataFrame, target: str, seed: int = 42, salt: str = "o
     """All rows once (is_synthetic false) plus, for each smaller class, copies drawn with
     replacement by the seed until it matches the largest class (is_synthetic true)."""
     sizes = class_sizes(df, target)
-    real = df.withColumn("is_synthetic", F.lit(False))
+    real = df.withColumns({"is_synthetic": F.lit(False), "copy": F.lit(0).cast("long")})
     if not sizes:
         return real
     largest = max(sizes.values())
@@ -185,7 +192,7 @@ def random_oversample(df: DataFrame, target: str, seed: int = 42, salt: str = "o
             "_r", (F.floor(uniform(seed, f"{salt}-{cls}", ["j"]) * F.lit(n)) + 1).cast("long")
         )
         rows = ranked.filter(F.col(target) == cls).join(picks.drop("_cls"), "_r")
-        rows = rows.withColumn("rid", F.col("rid") + F.col("j")).withColumn("is_synthetic", F.lit(True)).drop("j")
+        rows = rows.withColumns({"copy": F.col("j"), "is_synthetic": F.lit(True)}).drop("j")
         copies = rows if copies is None else copies.unionByName(rows)
     out = real
     if copies is not None:

@@ -6,19 +6,26 @@ from the written table: a committed table survives a lost executor and cuts the
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinicohort.config import new_run_dir
+from clinicohort.config import new_run_dir, output_root
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, job)
 
 
+def fixed_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
+    """``out_dir``, or a folder that is the same for every run of ``job`` on ``data_dir``: a rerun overwrites it."""
+    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return out_dir.rstrip("/") if out_dir else f"{output_root(spark)}/{job}/{digest}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing an earlier write of the same run) and read it back."""
     writer = df.write.mode("overwrite")

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicohort import presets
+from clinicohort.functions.values import parse_reading
 from clinicohort.operators import cohorts as cohort_ops
 from clinicohort.operators import diagnoses as dx
+from clinicohort.operators import features as feat
 from clinicohort.operators import panels as panel_ops
 from clinicohort.plans.common import run_dir, write_report, write_table
 from clinicohort.sources.tables import Tables
@@ -193,3 +195,14 @@ def approx_subject_counts(spark: SparkSession, data_dir: str, rsd: float = 0.02)
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("subject_id", rsd).cast("long").alias("subjects"),
     )
+
+
+def parse_reading_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lab result's text with the number it stands for; placeholders and other text give null."""
+    return Tables(spark, data_dir).labevents.select("labevent_id", "value", parse_reading("value").alias("parsed"))
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str, columns=("priority", "flag")) -> DataFrame:
+    """Every lab result with one 0/1 column per observed value of its categorical columns."""
+    rows = Tables(spark, data_dir).labevents.select("labevent_id", *columns)
+    return feat.one_hot(rows, feat.one_hot_levels(rows, columns))

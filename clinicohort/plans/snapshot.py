@@ -17,6 +17,7 @@ from clinicohort.operators.panels import latest_snapshot
 from clinicohort.plans.common import run_dir, write_table
 from clinicohort.plans.panels import drop_incomplete as complete_snapshot
 from clinicohort.plans.panels import labelled_snapshot
+from clinicohort.config import checkpoint_dir
 from clinicohort.sources.tables import Tables
 
 FEATURES = [str(i) for i in presets.SNAPSHOT_ITEMS]
@@ -27,6 +28,12 @@ def _rows_with_keys(df: DataFrame) -> DataFrame:
     return resample.with_row_keys(df, "subject_id")
 
 
+def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete snapshot rows with keys, written once because resampling reads them many times."""
+    checkpoint_dir(spark)
+    return _rows_with_keys(complete_snapshot(spark, data_dir)).checkpoint(eager=True)
+
+
 def _public(df: DataFrame, extra=()) -> DataFrame:
     return df.select(*extra, *FEATURES, F.col(TARGET).cast("int").alias(TARGET), "is_synthetic")
 
@@ -34,7 +41,8 @@ def _public(df: DataFrame, extra=()) -> DataFrame:
 def impute_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled snapshot with feature gaps filled by ridge predictions from the other features."""
     out = run_dir(spark, "impute_features", out_dir)
-    imputed = impute.ridge_impute(labelled_snapshot(spark, data_dir), FEATURES, alpha=0.1)
+    snapshot = write_table(labelled_snapshot(spark, data_dir), f"{out}/snapshot")
+    imputed = impute.ridge_impute(snapshot, FEATURES, alpha=0.1)
     return write_table(imputed.select("subject_id", *FEATURES, TARGET), f"{out}/imputed")
 
 
@@ -117,7 +125,7 @@ def snapshot_to_validated_model(spark: SparkSession, data_dir: str, seed: int =
     imputed = impute_features(spark, data_dir, out_dir=f"{out}/impute")
     train = split_and_oversample(spark, data_dir, seed=seed, out_dir=f"{out}/split", imputed=imputed)
     holdout = spark.read.parquet(f"{out}/split/holdout")
-    parts = balance_holdout(spark, data_dir, seed=seed, out_dir=f"{out}/holdout", holdout=holdout)
+    parts = balance_holdout(spark, data_dir, 0.5, seed, out_dir=f"{out}/holdout", holdout=holdout)
     validation = parts.filter("part = 'validation'").drop("part")
     test = parts.filter("part = 'test'").drop("part")
     train_with_validation(spark, data_dir, seed=seed, out_dir=f"{out}/train", train=train, validation=validation)
@@ -155,29 +163,29 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oversample_random(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    rows = _rows_with_keys(complete_snapshot(spark, data_dir)).drop("is_synthetic")
+    rows = _complete_rows(spark, data_dir).drop("is_synthetic")
     out = resample.random_oversample(rows, TARGET, seed)
     return out.select("subject_id", *FEATURES, TARGET, "is_synthetic")
 
 
 def undersample_random(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    rows = _rows_with_keys(complete_snapshot(spark, data_dir)).drop("is_synthetic")
+    rows = _complete_rows(spark, data_dir).drop("is_synthetic")
     return resample.random_undersample(rows, TARGET, seed).select("subject_id", *FEATURES, TARGET)
 
 
 def oversample_adasyn(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    rows = _rows_with_keys(complete_snapshot(spark, data_dir))
+    rows = _complete_rows(spark, data_dir)
     return _public(resample.adasyn(rows, FEATURES, TARGET, seed))
 
 
 def resample_smote_enn(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    rows = _rows_with_keys(complete_snapshot(spark, data_dir))
+    rows = _complete_rows(spark, data_dir)
     over = resample.smote(rows, FEATURES, TARGET, seed).checkpoint(eager=True)
     return _public(resample.edited_nearest_neighbours(over, FEATURES, TARGET, k=3))
 
 
 def resample_smote_tomek(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    rows = _rows_with_keys(complete_snapshot(spark, data_dir))
+    rows = _complete_rows(spark, data_dir)
     over = resample.smote(rows, FEATURES, TARGET, seed).checkpoint(eager=True)
     return _public(resample.tomek_links_removed(over, FEATURES, TARGET))
 
@@ -188,8 +196,8 @@ def approx_neighbour_oversample(spark: SparkSession, data_dir: str, seed: int =
     ``BucketedRandomProjectionLSH`` (a neighbour is only searched among rows sharing a hash bucket)."""
     from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
 
-    rows = _rows_with_keys(complete_snapshot(spark, data_dir))
-    real = rows.select("rid", *FEATURES, TARGET, F.lit(False).alias("is_synthetic"))
+    rows = _complete_rows(spark, data_dir)
+    real = rows.select("rid", F.lit(0).cast("long").alias("copy"), *FEATURES, TARGET, F.lit(False).alias("is_synthetic"))
     sizes = resample.class_sizes(real, TARGET)
     if len(sizes) < 2 or len(set(sizes.values())) == 1:
         return _public(real)

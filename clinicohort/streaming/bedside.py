@@ -70,6 +70,7 @@ def ingest_batches(batch: DataFrame, d_items: DataFrame, quarantine_dir: str, ba
     content = [c for c in batch.columns if c != "row_id"]
     known = batch.join(items, "itemid", "left_semi")
     deduped = known.groupBy(*content).agg(F.min("row_id").alias("row_id"))
+    deduped = deduped.withColumn("_content", F.sha2(F.to_json(F.struct(*content)), 256))
     return deduped.withColumns({
         "value": trim_or_null("value", CHART_NULL_TOKENS),
         "valuenum": nan_to_null("valuenum"),
@@ -78,10 +79,13 @@ def ingest_batches(batch: DataFrame, d_items: DataFrame, quarantine_dir: str, ba
 
 
 def read_clean_readings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean table: copies spread over batches collapse to the smallest row_id on read."""
+    """The clean table: copies spread over batches collapse to the smallest row_id on read.
+
+    Copies are rows that were delivered alike; rows that only cleaning made alike stay apart."""
     rows = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/batch_id=*").drop("_batch", "batch_id")
-    content = [c for c in rows.columns if c != "row_id"]
-    return rows.groupBy(*content).agg(F.min("row_id").alias("row_id"))
+    content = [c for c in rows.columns if c not in ("row_id", "_content")]
+    first = F.min_by(F.struct(*content, "row_id"), "row_id").alias("r")
+    return rows.groupBy("_content").agg(first).select("r.*")
 
 
 def run_ingest(stream: DataFrame, d_items: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str):

@@ -43,7 +43,8 @@ def test_sample_subjects_exact(spark, small_dir):
 
     got = sample_subjects(spark, small_dir, 50, 3).toPandas()
     assert len(got) == 50 and got["subject_id"].is_unique
-    assert len(sample_subjects(spark, small_dir, 10**6, 3).toPandas()) == got.shape[0] or True
+    everyone = sample_subjects(spark, small_dir, 10**6, 3).toPandas()
+    assert everyone["subject_id"].is_unique and set(got["subject_id"]) < set(everyone["subject_id"])
 
 
 def test_balance_keeps_all_positives_and_n_controls(spark):
