@@ -78,6 +78,9 @@ def ridge_impute(df: DataFrame, features: Sequence[str], alpha: float = 0.1) ->
     return work
 
 
+ROWS_PER_TASK = 100_000
+
+
 def _refilled(x: np.ndarray, observed: np.ndarray, fits: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
     """``x`` after filling the gaps of one column after another, each from the then current others."""
     for target, beta in fits:
@@ -117,7 +120,8 @@ def iterative_impute(
         return base, 0, 0.0
     scaled = [F.coalesce((col(f) - F.lit(float(m))) / F.lit(float(s)), F.lit(0.0)) for f, m, s in zip(names, mean, scale)]
     work = base.withColumns({"_x": F.array(*scaled), "_seen": F.array(*[col(f).isNotNull() for f in names])})
-    work = work.checkpoint(eager=True)
+    # Many short passes follow, so partitions are sized by rows: small tables take one task each.
+    work = work.repartition(1 + first["rows"] // ROWS_PER_TASK).checkpoint(eager=True)
     change = 0.0
 
     def cross_products(target: int, fits: list):
