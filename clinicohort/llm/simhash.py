@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicohort.config import ship_package
-from clinicohort.llm.common import kept, whole
+from clinicohort.llm.common import kept, small, whole
 from clinicohort.llm.components import connected_components
 
 SEED = 42
@@ -172,10 +172,9 @@ def near_duplicates(
     ship_package(df.sparkSession)
     rows = kept(df.select(F.col(f"`{key}`").alias("key"), fingerprints(whole(text), width).alias("fp")))
     prints = kept(rows.groupBy("fp").agg(F.min("key").alias("first")))
-    classes = connected_components(near_links(prints.select("fp"), max_distance))
-    named = prints.join(classes, prints["fp"] == classes["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component")
-    )
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    lookup = named.join(smallest, "component").select("fp", "component_id")
+    classes = kept(connected_components(near_links(prints.select("fp"), max_distance)))
+    linked = classes.join(prints, classes["node"] == prints["fp"])
+    smallest = kept(linked.groupBy("component").agg(F.min("first").alias("component_id")))
+    members = classes.join(small(smallest), "component").select(F.col("node").alias("fp"), "component_id")
+    lookup = prints.join(members, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"))
     return rows.join(lookup, "fp").select(F.col("key").alias(key), "fp", "component_id")
