@@ -74,7 +74,7 @@ def describe(text: str) -> tuple[list[int], list[int], list[float]]:
 
 @dataclass(frozen=True)
 class LabellerModel:
-    """``share[c, labeller, vote + 1]``: how often each labeller gives each vote in class c (0 bad, 1 good)."""
+    """``share[c, labeller, vote + 1]``: how often each labeller, unless silent, gives each vote in class c (0 bad, 1 good)."""
 
     prior: np.ndarray
     share: np.ndarray
@@ -92,7 +92,10 @@ def fit_labellers(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> L
     for _ in range(rounds):
         weights = np.stack([(1 - good) * counts, good * counts])
         share = np.stack([[[w[votes[:, j] == v].sum() for v in (-1, 0, 1)] for j in range(votes.shape[1])] for w in weights])
-        share = (share + 0.5) / (share.sum(axis=2, keepdims=True) + 1.5)
+        # Silence says nothing about a text: it has the same weight in both classes.
+        share[:, :, 1] = 0.0
+        share = (share + 0.5) / (share.sum(axis=2, keepdims=True) + 1.0)
+        share[:, :, 1] = 1.0
         model = LabellerModel((weights.sum(axis=1) + 1) / (counts.sum() + 2), share)
         after = model.posterior(votes)
         if np.abs(after - good).max() < 1e-6:

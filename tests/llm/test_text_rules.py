@@ -110,6 +110,13 @@ def test_labellers_and_scorer_agree_with_planted_junk(spark):
     assert quality.score_quality(df.limit(0)).count() == 0
 
 
+def test_silent_labellers_do_not_count_against_short_texts():
+    # Patterns of seven votes: long clean texts, two kinds of junk, and short texts on which most are silent.
+    votes = np.array([[1] * 7, [-1, -1, 1, 1, 1, 1, 1], [1, 1, 1, -1, -1, -1, 0], [1, 1, 1, 1, 0, 0, 0]])
+    posterior = quality.fit_labellers(votes, np.array([800, 70, 60, 70])).posterior(votes)
+    assert (posterior > 0.5).tolist() == [True, False, False, True]
+
+
 def test_neutral_mentions_are_not_toxic(spark):
     rng = random.Random(7)
     topics = ["garden", "music", "train", "river", "school", "market"]
