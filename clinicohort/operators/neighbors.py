@@ -1,67 +1,142 @@
 """Exact k-nearest-neighbour search over low-dimensional numeric features, distributed.
 
-Grid search in rounds. Points are placed in cubic cells of width ``w``; every candidate is copied
-to the 3^d cells around its own, so a query's cell group holds every candidate within ``w`` of it
-(per coordinate). Each cell group is searched with NumPy inside ``cogroup().applyInPandas`` and
-emits only the k best per query, never all pairs. A query is settled when its k-th distance is at
-most ``w`` (nothing outside the block can be nearer) or when it has seen its whole class; the rest
-go to the next round with a doubled width. Widths are bounded by the data's range, so the rounds
-end. Ties are broken by the candidate key.
-
-``masked_knn`` handles rows with missing coordinates (distance over jointly observed features,
-scaled up by sqrt(d / used)); it searches candidate blocks against query blocks.
+Rows at the same position are searched once, and only the smallest keys of a position can be among the
+nearest of any row, so a position that many rows share costs no more than another. Space is cut at medians
+of a sample into leaves that hold similar numbers of positions. A position is first searched in
+its own leaf; the k-th distance found there bounds the answer, so it is then copied to just the other leaves
+within that distance. Ties are broken by the candidate key.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from math import ceil, log2
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from clinicohort.config import ship_package
-
-KNN_SCHEMA = T.StructType([
-    T.StructField("qkey", T.LongType()),
-    T.StructField("ckey", T.LongType()),
-    T.StructField("dist", T.DoubleType()),
-    T.StructField("nn_rank", T.IntegerType()),
-    T.StructField("seen", T.LongType()),
-])
-
-
-def _top_k(q: pd.DataFrame, c: pd.DataFrame, features: Sequence[str], k: int, exclude_self: bool) -> pd.DataFrame:
-    """For each query row, its ``k`` nearest candidate rows (ties by candidate key)."""
-    if q.empty or c.empty:
-        return pd.DataFrame({"qkey": q["qkey"].astype("int64"), "ckey": -1, "dist": np.inf, "nn_rank": 0,
-                             "seen": 0})[:0]
-    c = c.drop_duplicates("ckey").sort_values("ckey", kind="mergesort")
-    cx = c[list(features)].to_numpy(dtype=float)
-    ck = c["ckey"].to_numpy(dtype=np.int64)
-    out = []
-    qx_all = q[list(features)].to_numpy(dtype=float)
-    qk_all = q["qkey"].to_numpy(dtype=np.int64)
-    block = max(1, 4_000_000 // max(1, len(ck)))
-    for start in range(0, len(qk_all), block):
-        qx = qx_all[start:start + block]
-        qk = qk_all[start:start + block]
-        d = np.sqrt(((qx[:, None, :] - cx[None, :, :]) ** 2).sum(axis=2))
-        if exclude_self:
-            d = np.where(qk[:, None] == ck[None, :], np.inf, d)
-        seen = np.isfinite(d).sum(axis=1)
-        kk = min(k, len(ck))
-        # Stable sort on distance keeps the candidate-key order among ties.
-        order = np.argsort(d, axis=1, kind="stable")[:, :kk]
-        for r in range(len(qk)):
-            for rank, j in enumerate(order[r]):
-                if not np.isfinite(d[r, j]):
-                    break
-                out.append((qk[r], ck[j], float(d[r, j]), rank + 1, int(seen[r])))
-    return pd.DataFrame(out, columns=["qkey", "ckey", "dist", "nn_rank", "seen"])
+
+from clinicohort.config import checkpoint_dir, ship_package
+from clinicohort.functions.values import col, nan_to_null
+
+#: Positions sampled for the cuts, and the least number of them per leaf.
+SAMPLE, PER_LEAF = 200_000, 8
+
+
+class Leaves:
+    """Binary cuts of space: node n leads to 2n + 1 (up to the cut) and 2n + 2; the last level are the leaves."""
+
+    def __init__(self, points: np.ndarray, depth: int):
+        self.depth = depth
+        self.axis = np.zeros(2**depth - 1, int)
+        self.cut = np.full(2**depth - 1, np.inf)
+        self._split(points, 0)
+
+    def _split(self, points: np.ndarray, node: int) -> None:
+        if node >= len(self.axis) or len(points) < 2:
+            return
+        # Most of the range counts, so that single extreme readings do not decide the axis.
+        low, high = np.percentile(points, [10, 90], axis=0)
+        axis = int((high - low + 1e-9 * np.ptp(points, axis=0)).argmax())
+        values = np.sort(points[:, axis])
+        below = values[values < values[-1]]
+        if not len(below):
+            return
+        self.axis[node], self.cut[node] = axis, min(values[(len(values) - 1) // 2], below[-1])
+        left = points[:, axis] <= self.cut[node]
+        self._split(points[left], 2 * node + 1)
+        self._split(points[~left], 2 * node + 2)
+
+    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers and leaves for every leaf that a point's radius may reach; radius 0 gives its own leaf."""
+        row, node = np.arange(len(points)), np.zeros(len(points), int)
+        for _ in range(self.depth):
+            place, cut = points[row, self.axis[node]], self.cut[node]
+            low, high = place - radius[row] <= cut, place + radius[row] > cut
+            row, node = np.concatenate([row[low], row[high]]), np.concatenate([2 * node[low] + 1, 2 * node[high] + 2])
+        return row, node
+
+
+def _nearest(places: np.ndarray, points: np.ndarray, keys: np.ndarray, wanted: int, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distances (their squares times ``scale``) and keys of the ``wanted`` points nearest to each place; ``keys`` are sorted."""
+    block = max(1, 2_000_000 // max(1, len(keys)))
+    for part in (places[i : i + block] for i in range(0, len(places), block)):
+        dist = np.sqrt(sum((part[:, i, None] - points[None, :, i]) ** 2 for i in range(part.shape[1])) * scale)
+        limit = np.partition(dist, wanted - 1, axis=1)[:, wanted - 1 : wanted] if len(keys) > wanted else np.inf
+        row, at = np.nonzero(dist <= limit)
+        order = np.lexsort((at, dist[row, at], row))
+        row, at = row[order], at[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < wanted
+        row, at = row[best], at[best]
+        ends = np.searchsorted(row, np.arange(1, len(part)))
+        yield from zip(np.split(dist[row, at], ends), np.split(keys[at], ends))
+
+
+def _search(
+    queries: DataFrame, candidates: DataFrame, features: Sequence[str], k: int, group: Column, exclude_self: bool,
+    key_col: str, leaf_rows: int, exact: bool = True, scale: Callable[[int], float] = lambda grp: 1.0,
+) -> DataFrame:
+    """(qkey, near): each query's nearest candidates of its group, as an array of (dist, ckey).
+
+    ``scale`` gives the factor of a group's squared distances.
+    """
+    spark = queries.sparkSession
+    ship_package(spark)
+    checkpoint_dir(spark)
+    names = [f"f{i}" for i in range(len(features))]
+    place = ["grp", *names]
+    values = [col(f).cast("double").alias(n) for f, n in zip(features, names)]
+    wanted = k + int(exclude_self)
+
+    rows = candidates.select(col(key_col).cast("long").alias("ckey"), group.cast("long").alias("grp"), *values)
+    first = F.row_number().over(Window.partitionBy(*place).orderBy("ckey"))
+    spots = rows.withColumn("_n", first).where(F.col("_n") <= wanted).groupBy(*place).agg(F.collect_list("ckey").alias("ckeys"))
+    spots = spots.checkpoint(eager=True)
+    sizes = {r["grp"]: r["count"] for r in spots.groupBy("grp").count().collect()}
+    total = sum(sizes.values())
+    sample = (spots.sample(SAMPLE / total, 1) if total > SAMPLE else spots).select(*place).toPandas()
+    trees = {}
+    for grp, size in sizes.items():
+        points = sample.loc[sample["grp"] == grp, names].to_numpy(float)
+        trees[grp] = Leaves(points, ceil(log2(max(1.0, min(size / leaf_rows, len(points) / PER_LEAF)))))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for grp, part in batch.groupby("grp"):
+                if grp in trees:
+                    row, leaf = trees[grp].within(part[names].to_numpy(float), part["radius"].to_numpy(float))
+                    yield part.iloc[row].assign(leaf=leaf)
+
+    def search(asked: pd.DataFrame, spots: pd.DataFrame) -> pd.DataFrame:
+        keys = np.concatenate([np.empty(0, np.int64), *spots["ckeys"]])
+        order = np.argsort(keys, kind="stable")
+        points = np.repeat(spots[names].to_numpy(float), spots["ckeys"].map(len).to_numpy(int), axis=0)[order]
+        factor = scale(int(asked["grp"].iloc[0])) if len(asked) else 1.0
+        found = list(_nearest(asked[names].to_numpy(float), points, keys[order], wanted, factor))
+        # A little more than the distance, so that rounding loses no tie.
+        reach = [float(near[-1]) / factor**0.5 * (1 + 1e-9) if len(near) == wanted else np.inf for near, _ in found]
+        out = asked[[*place, "leaf"]].assign(radius=reach)
+        return out.assign(dist=pd.Series([d for d, _ in found], out.index, object), ckey=pd.Series([c for _, c in found], out.index, object))
+
+    shape = "grp long, " + ", ".join(f"{n} double" for n in names)
+    dealt = spots.withColumn("radius", F.lit(0.0)).mapInPandas(deal, f"{shape}, ckeys array<long>, radius double, leaf long").checkpoint(eager=True)
+
+    def searched(asked: DataFrame) -> DataFrame:
+        pair = asked.groupBy("grp", "leaf").cogroup(dealt.groupBy("grp", "leaf"))
+        return pair.applyInPandas(search, f"{shape}, leaf long, radius double, dist array<double>, ckey array<long>")
+
+    asking = queries.select(col(key_col).cast("long").alias("qkey"), group.cast("long").alias("grp"), *values)
+    own = asking.select(*place).distinct().withColumn("radius", F.lit(0.0))
+    found = searched(own.mapInPandas(deal, f"{shape}, radius double, leaf long")).checkpoint(eager=True)
+    if exact and any(t.depth for t in trees.values()):
+        wider = found.select(*place, "radius", F.col("leaf").alias("home")).mapInPandas(deal, f"{shape}, radius double, home long, leaf long")
+        found = found.unionByName(searched(wider.where("leaf <> home")))
+    near = found.select(*place, F.explode(F.arrays_zip("dist", "ckey")).alias("near"))
+    rank = F.row_number().over(Window.partitionBy(*place).orderBy("near"))
+    best = near.withColumn("_n", rank).where(F.col("_n") <= wanted).groupBy(*place).agg(F.array_sort(F.collect_list("near")).alias("near"))
+    others = F.filter("near", lambda n: n["ckey"] != F.col("qkey")) if exclude_self else F.col("near")
+    return asking.join(best, place).select("qkey", F.slice(others, 1, k).alias("near"))
 
 
 def knn(
@@ -72,141 +147,49 @@ def knn(
     group_col: str | None = None,
     exclude_self: bool = True,
     key_col: str = "rid",
+    leaf_rows: int = 2048,
+    exact: bool = True,
 ) -> DataFrame:
     """(qkey, ckey, dist, nn_rank) for each query's ``k`` nearest candidates in the same group.
 
-    Both inputs carry a long ``key_col``, the ``features`` (no nulls) and optionally ``group_col``.
-    With ``exclude_self`` a candidate with the query's key is skipped.
+    Both inputs carry a long ``key_col`` (unique among the candidates), the ``features`` (no nulls) and
+    optionally ``group_col``, which has few distinct values. With ``exclude_self`` a candidate with the query's
+    key is skipped. Without ``exact`` only a query's own leaf is searched, which can miss neighbours beyond its edge.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    features = list(features)
-    d = len(features)
-    g = F.col(group_col) if group_col else F.lit(0)
-    cand = candidates.select(F.col(key_col).cast("long").alias("ckey"), g.cast("long").alias("grp"),
-                             *[F.col(f"`{f}`").cast("double").alias(f"f{i}") for i, f in enumerate(features)])
-    qry = queries.select(F.col(key_col).cast("long").alias("qkey"), g.cast("long").alias("grp"),
-                         *[F.col(f"`{f}`").cast("double").alias(f"f{i}") for i, f in enumerate(features)])
-    fcols = [f"f{i}" for i in range(d)]
-    bounds = cand.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(fcols)],
-                      *[F.max(c).alias(f"hi{i}") for i, c in enumerate(fcols)],
-                      F.count(F.lit(1)).alias("n")).first()
-    if bounds is None or not bounds["n"]:
-        return spark.createDataFrame([], KNN_SCHEMA).select("qkey", "ckey", "dist", "nn_rank")
-    group_sizes = {r["grp"]: r["n"] for r in cand.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).collect()}
-    span = max((bounds[f"hi{i}"] - bounds[f"lo{i}"]) for i in range(d)) or 1.0
-    per_dim = max(1, int((bounds["n"] / max(4 * k, 1)) ** (1.0 / d)))
-    width = span / per_dim
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
-    offsets_col = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
-
-    settled = []
-    pending = qry
-    while True:  # ends once the width exceeds twice the range of the data, if not before
-        w = float(width)
-        cell = F.array(*[F.floor(F.col(c) / F.lit(w)).cast("long") for c in fcols])
-        q_cells = pending.withColumn("cell", cell)
-        c_cells = (
-            cand.withColumn("home", cell)
-            .withColumn("off", F.explode(offsets_col))
-            .withColumn("cell", F.zip_with("home", "off", lambda a, b: a + b))
-            .drop("home", "off")
-        )
-        kk = k
-
-        def search(qp: pd.DataFrame, cp: pd.DataFrame) -> pd.DataFrame:
-            names = [f"f{i}" for i in range(d)]
-            return _top_k(qp, cp, names, kk, exclude_self)
-
-        found = (
-            q_cells.groupBy("grp", "cell")
-            .cogroup(c_cells.groupBy("grp", "cell"))
-            .applyInPandas(search, KNN_SCHEMA)
-        ).checkpoint(eager=True)
-        # A query is settled when its k-th neighbour lies within w, or it has seen its whole group.
-        sizes = spark.createDataFrame(
-            [(int(kg), int(n)) for kg, n in group_sizes.items()],
-            T.StructType([T.StructField("grp", T.LongType()), T.StructField("gsize", T.LongType())]),
-        )
-        status = (
-            found.groupBy("qkey").agg(F.max("dist").alias("kth"), F.count(F.lit(1)).alias("got"),
-                                      F.max("seen").alias("seen"))
-        )
-        pq = pending.select("qkey", "grp").join(status, "qkey", "left").join(F.broadcast(sizes), "grp", "left")
-        avail = F.col("gsize") - (F.lit(1) if exclude_self else F.lit(0))
-        done_cond = (
-            (F.coalesce(F.col("got"), F.lit(0)) >= F.least(F.lit(k), avail)) & (F.col("kth") <= F.lit(w))
-        ) | (F.coalesce(F.col("seen"), F.lit(0)) >= avail) | (avail <= 0)
-        marked = pq.withColumn("_done", done_cond).checkpoint(eager=True)
-        done_keys = marked.filter("_done").select("qkey")
-        settled.append(found.join(done_keys, "qkey", "left_semi"))
-        pending = pending.join(marked.filter(~F.col("_done")).select("qkey"), "qkey", "left_semi").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        if w > 2 * span + 1:
-            # Every candidate of the group is inside the block: take what was found.
-            settled.append(found.join(pending.select("qkey"), "qkey", "left_semi"))
-            break
-        width *= 2
-    result = settled[0]
-    for s in settled[1:]:
-        result = result.unionByName(s)
-    return result.select("qkey", "ckey", "dist", "nn_rank")
+    group = col(group_col) if group_col else F.lit(0)
+    found = _search(queries, candidates, features, k, group, exclude_self, key_col, leaf_rows, exact)
+    near = found.select("qkey", F.posexplode("near").alias("pos", "n"))
+    return near.select("qkey", "n.ckey", "n.dist", (F.col("pos") + 1).alias("nn_rank"))
 
 
 def masked_knn(
-    queries: DataFrame,
-    candidates: DataFrame,
-    features: Sequence[str],
-    k: int,
-    key_col: str = "rid",
-    blocks: int | None = None,
+    queries: DataFrame, candidates: DataFrame, features: Sequence[str], k: int, key_col: str = "rid", leaf_rows: int = 2048
 ) -> DataFrame:
     """(qkey, ckey, dist, nn_rank) with distances over jointly observed features, scaled by
     sqrt(d / used); pairs with no jointly observed feature are skipped; self is excluded.
 
-    Candidates are spread over ``blocks`` hash blocks; each (query block, candidate block) task
-    keeps its k best per query, and the partial lists are merged by query.
+    Rows are grouped by which features they have. For each such set among the candidates, a query is
+    searched on the features it shares with that set, and the partial results are merged. The number of sets grows
+    as 2^d, so ``features`` should be few.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    features = list(features)
     d = len(features)
-    nblocks = blocks or max(1, spark.sparkContext.defaultParallelism)
-    q = queries.select(F.col(key_col).cast("long").alias("qkey"),
-                       *[F.col(f"`{f}`").cast("double").alias(f"f{i}") for i, f in enumerate(features)])
-    c = candidates.select(F.col(key_col).cast("long").alias("ckey"),
-                          *[F.col(f"`{f}`").cast("double").alias(f"f{i}") for i, f in enumerate(features)])
-    q = q.withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1))))
-    c = c.withColumn("blk", F.pmod(F.xxhash64("ckey"), F.lit(nblocks)))
-
-    def search(qp: pd.DataFrame, cp: pd.DataFrame) -> pd.DataFrame:
-        if qp.empty or cp.empty:
-            return pd.DataFrame(columns=["qkey", "ckey", "dist", "nn_rank", "seen"])
-        names = [f"f{i}" for i in range(d)]
-        cp = cp.sort_values("ckey", kind="mergesort")
-        cx = cp[names].to_numpy(dtype=float)
-        ck = cp["ckey"].to_numpy(dtype=np.int64)
-        rows = []
-        for qk, qx in zip(qp["qkey"].to_numpy(dtype=np.int64), qp[names].to_numpy(dtype=float)):
-            both = ~np.isnan(cx) & ~np.isnan(qx)[None, :]
-            used = both.sum(axis=1)
-            diff = np.where(both, cx - qx[None, :], 0.0)
-            dist = np.sqrt((diff ** 2).sum(axis=1) * np.where(used > 0, d / np.maximum(used, 1), np.inf))
-            dist = np.where((used > 0) & (ck != qk), dist, np.inf)
-            order = np.argsort(dist, kind="stable")[:k]
-            for rank, j in enumerate(order):
-                if not np.isfinite(dist[j]):
-                    break
-                rows.append((qk, ck[j], float(dist[j]), rank + 1, 0))
-        return pd.DataFrame(rows, columns=["qkey", "ckey", "dist", "nn_rank", "seen"])
-
-    partial = q.groupBy("blk").cogroup(c.groupBy("blk")).applyInPandas(search, KNN_SCHEMA)
-    best = partial.groupBy("qkey").agg(
-        F.array_sort(F.collect_list(F.struct("dist", "ckey"))).alias("c")
+    has = sum((F.when(nan_to_null(f).isNotNull(), 1 << i).otherwise(0) for i, f in enumerate(features)), F.lit(0))
+    queries, candidates = (df.withColumn("_has", has) for df in (queries, candidates))
+    asked, given = (
+        F.array(*[F.lit(r[0]) for r in df.select("_has").distinct().collect()]).cast("array<int>") for df in (queries, candidates)
     )
-    # Each query keeps at most k candidates per block, so the merged list is bounded by k x blocks.
-    best = best.select("qkey", F.posexplode(F.slice("c", 1, k)).alias("pos", "nb"))
-    return best.select("qkey", F.col("nb.ckey").alias("ckey"), F.col("nb.dist").alias("dist"),
-                       (F.col("pos") + 1).cast("int").alias("nn_rank"))
 
+    def by_shared(df: DataFrame, sets: Column) -> DataFrame:
+        """A copy of each row per set of candidates and shared features, with all other features 0."""
+        shared = F.col("_set") % (1 << d)
+        kept = [F.when(shared.bitwiseAND(1 << i) != 0, col(f)).otherwise(0.0).alias(f) for i, f in enumerate(features)]
+        return df.withColumn("_set", F.explode(F.array_distinct(sets))).where(shared > 0).select(key_col, "_set", *kept)
+
+    number = lambda theirs, ours: theirs * (1 << d) + theirs.bitwiseAND(ours)
+    queries = by_shared(queries, F.transform(given, lambda theirs: number(theirs, F.col("_has"))))
+    candidates = by_shared(candidates, F.transform(asked, lambda ours: number(F.col("_has"), ours)))
+    scale = lambda number: d / (number % (1 << d)).bit_count()
+    found = _search(queries, candidates, features, k, F.col("_set"), True, key_col, leaf_rows, scale=scale)
+    near = found.select("qkey", F.explode("near").alias("n")).select("qkey", "n.ckey", "n.dist")
+    rank = F.row_number().over(Window.partitionBy("qkey").orderBy("dist", "ckey"))
+    return near.withColumn("nn_rank", rank).where(F.col("nn_rank") <= k)

@@ -190,29 +190,6 @@ def resample_smote_tomek(spark: SparkSession, data_dir: str, seed: int = 42) ->
     return _public(resample.tomek_links_removed(over, FEATURES, TARGET))
 
 
-def approx_neighbour_oversample(spark: SparkSession, data_dir: str, seed: int = 42,
-                                bucket_length: float = 10.0, tables: int = 3) -> DataFrame:
-    """SMOTE-style oversampling for very large snapshots with approximate neighbours from
-    ``BucketedRandomProjectionLSH`` (a neighbour is only searched among rows sharing a hash bucket)."""
-    from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
-
-    rows = _complete_rows(spark, data_dir)
-    real = rows.select("rid", F.lit(0).cast("long").alias("copy"), *FEATURES, TARGET, F.lit(False).alias("is_synthetic"))
-    sizes = resample.class_sizes(real, TARGET)
-    if len(sizes) < 2 or len(set(sizes.values())) == 1:
-        return _public(real)
-    vec = VectorAssembler(inputCols=FEATURES, outputCol="v").transform(real)
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed).fit(vec)
-    small = [c for c, n in sizes.items() if n < max(sizes.values())]
-    pool = vec.filter(F.col(TARGET).isin(small))
-    pairs = lsh.approxSimilarityJoin(pool, pool, float("inf"), distCol="dist").filter(
-        (F.col("datasetA.rid") != F.col("datasetB.rid")) & (F.col(f"datasetA.{TARGET}") == F.col(f"datasetB.{TARGET}"))
-    ).select(F.col("datasetA.rid").alias("qkey"), F.col("datasetB.rid").alias("ckey"), "dist")
-    from pyspark.sql import Window
-
-    ranked = pairs.withColumn("nn_rank", F.row_number().over(Window.partitionBy("qkey").orderBy("dist", "ckey")))
-    neighbours = ranked.filter(F.col("nn_rank") <= 5)
-    quotas = resample._even_quotas(real, TARGET, sizes, seed, "approx")
-    synth = resample._synthesise(real, quotas, neighbours, FEATURES, TARGET, seed, "approx", 5)
-    return _public(real.unionByName(synth))
+def approx_neighbour_oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """SMOTE for very large snapshots: neighbours are searched only in a row's own part of space."""
+    return _public(resample.smote(_complete_rows(spark, data_dir), FEATURES, TARGET, seed, salt="approx", exact=False))

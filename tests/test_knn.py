@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from clinicohort.operators.neighbors import knn, masked_knn
 
@@ -31,11 +33,15 @@ def _brute(pdf, k, group=True):
     return out
 
 
-def test_grid_knn_is_exact(spark):
+@pytest.mark.parametrize("leaf_rows", [8, 2048])
+def test_knn_is_exact(spark, leaf_rows):
+    """With many identical rows, and artefacts far outside the usual range."""
     pdf = _points()
+    pdf.loc[100:200, ["x0", "x1", "x2", "x3"]] = [0.25, 0.5, 0.0, -1.0]
+    pdf.loc[[5, 50], "x1"] = [400.0, -900.0]
     df = spark.createDataFrame(pdf)
     feats = [f"x{i}" for i in range(4)]
-    got = knn(df, df, feats, 5, group_col="grp").toPandas()
+    got = knn(df, df, feats, 5, group_col="grp", leaf_rows=leaf_rows).toPandas()
     got = {q: list(g.sort_values("nn_rank")["ckey"]) for q, g in got.groupby("qkey")}
     exp = _brute(pdf, 5)
     for q, nbrs in exp.items():
@@ -47,9 +53,9 @@ def test_masked_knn_uses_jointly_observed_features(spark):
     rng = np.random.default_rng(3)
     for c in ["x0", "x1", "x2", "x3"]:
         pdf.loc[rng.random(len(pdf)) < 0.2, c] = np.nan
-    df = spark.createDataFrame(pdf)
+    df = spark.createDataFrame(pdf).withColumn("x0", F.nanvl("x0", F.lit(None)))  # a gap is null or NaN
     feats = [f"x{i}" for i in range(4)]
-    got = masked_knn(df, df, feats, 3, blocks=4).toPandas()
+    got = masked_knn(df, df, feats, 3, leaf_rows=4).toPandas()
     got = {q: list(g.sort_values("nn_rank")["ckey"]) for q, g in got.groupby("qkey")}
     x = pdf[feats].to_numpy()
     for i, q in enumerate(pdf["rid"]):
