@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicohort.functions.values import col
+from clinicohort.operators.ranking import with_totals_before
 
 
 def _ratio(num, den):
@@ -145,30 +146,23 @@ def _score_table(df: DataFrame, label: str, score: str, positive: int = 1) -> Da
 def roc_auc(df: DataFrame, label: str, score: str, positive: int = 1) -> DataFrame:
     """P(score of a random positive > that of a random negative), ties counting one half; NULL when
     a class is absent. Works on the table of distinct scores, one row each."""
-    table = _score_table(df, label, score, positive)
-    lower = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = table.withColumn("neg_below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
-    agg = with_below.agg(
-        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("num"),
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-    )
-    return agg.select(F.try_divide(F.col("num"), F.col("P").cast("double") * F.col("N")).alias("auc"))
+    return area_under_curve(_score_table(df, label, score, positive))
+
+
+def area_under_curve(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``auc`` of each ``by`` group, from one row per distinct score ``s`` with its counts ``pos`` and ``neg``."""
+    ranked = with_totals_before(table, F.col("s"), ["neg"], by)
+    won = F.sum(F.col("pos").cast("double") * (F.col("neg_before") + 0.5 * F.col("neg")))
+    return ranked.groupBy(*by).agg(F.try_divide(won, F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
 
 
 def average_precision(df: DataFrame, label: str, score: str, positive: int = 1) -> DataFrame:
     """Sum over distinct thresholds, high to low, of (R_t - R_prev) * P_t."""
-    table = _score_table(df, label, score, positive)
-    upto = Window.orderBy(F.desc("s")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total_pos = Window.partitionBy(F.lit(1))
-    t = (
-        table.withColumn("tp", F.sum("pos").over(upto))
-        .withColumn("k", F.sum(F.col("pos") + F.col("neg")).over(upto))
-        .withColumn("P_all", F.sum("pos").over(total_pos))
-    )
-    t = t.withColumn("prec", F.col("tp") / F.col("k")).withColumn(
-        "rec_gain", F.coalesce(F.try_divide(F.col("pos").cast("double"), F.col("P_all").cast("double")), F.lit(0.0))
-    )
-    return t.agg(F.coalesce(F.sum(F.col("rec_gain") * F.col("prec")), F.lit(0.0)).alias("average_precision"))
+    ranked = with_totals_before(_score_table(df, label, score, positive), F.desc("s"), ["pos", "neg"])
+    found = F.col("pos_before") + F.col("pos")
+    precision = found / (found + F.col("neg_before") + F.col("neg"))
+    mean = F.try_divide(F.sum(F.col("pos") * precision), F.sum("pos").cast("double"))
+    return ranked.agg(F.coalesce(mean, F.lit(0.0)).alias("average_precision"))
 
 
 def log_loss(df: DataFrame, label: str, probability: str | F.Column, eps: float = 1e-15) -> DataFrame:

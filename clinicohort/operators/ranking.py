@@ -79,6 +79,32 @@ def exact_rank(
     return ranked.drop("_pid", "_pos", "_offset", "_first")
 
 
+def with_totals_before(
+    df: DataFrame, order: Column, values: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``<value>_before``: each value column's total over the rows that come earlier in ``order``.
+
+    Totals restart per ``partition_by`` group. Rows of a group must differ in ``order``, as those of a table of counts do.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    groups = [col(p) for p in partition_by]
+    laid_out = (
+        df.repartitionByRange(default_partitions(spark), *groups, order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    before = (Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(*before)
+    sums = laid_out.groupBy("_pid", *groups).agg(*[F.sum(v).alias(v) for v in values])
+    offsets = sums.select("_pid", *groups, *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}") for v in values])
+    within = Window.partitionBy("_pid", *groups).orderBy(order).rowsBetween(*before)
+    totals = {f"{v}_before": F.col(f"_{v}") + F.coalesce(F.sum(v).over(within), F.lit(0)) for v in values}
+    # One row per partition, and one more per group.
+    joined = laid_out.join(F.broadcast(offsets), ["_pid", *partition_by])
+    return joined.withColumns(totals).drop("_pid", *[f"_{v}" for v in values])
+
+
 def take_by_draw(df: DataFrame, keys: Sequence[str], n: int, seed: int, salt: str) -> DataFrame:
     """Exactly ``min(n, rows)`` rows chosen uniformly without replacement by the seed."""
     return rank_by_draw(df, keys, seed, salt, rank_col="_r").filter(F.col("_r") <= n).drop("_r")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from clinicohort.functions import scores
-from clinicohort.operators import metrics
+from clinicohort.operators import metrics, stats
 
 SBP = [(70.9, 3), (71, 2), (80, 2), (80.1, 1), (100, 1), (100.1, 0), (199, 0), (199.1, 2)]
 HR = [(40.9, 2), (41, 1), (50, 1), (50.1, 0), (100, 0), (100.1, 1), (110, 1), (110.1, 2), (129, 2), (129.1, 3)]
@@ -50,3 +51,25 @@ def test_no_predicted_positives_gives_zero(spark):
 def test_auc_ties_count_half(spark):
     df = spark.createDataFrame([(1, 0.5), (0, 0.5), (1, 0.9), (0, 0.1)], "y int, s double")
     assert metrics.roc_auc(df, "y", "s").first()["auc"] == pytest.approx((1 + 0.5 + 1 + 1) / 4)
+
+
+def test_ranking_metrics_over_many_distinct_scores(spark):
+    """Against all pairs and all thresholds, with ties and a score that many rows share."""
+    rng = np.random.default_rng(5)
+    s = np.where(rng.random(900) < 0.3, 0.5, rng.random(900).round(2))
+    y = (rng.random(900) < s).astype(int)
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, s)], "y int, s double")
+    above = np.sign(s[y == 1][:, None] - s[y == 0][None, :])
+    assert metrics.roc_auc(df, "y", "s").first()["auc"] == pytest.approx((above + 1).mean() / 2)
+    expected = sum(((s == t) & (y == 1)).sum() / y.sum() * y[s >= t].mean() for t in np.unique(s))
+    assert metrics.average_precision(df, "y", "s").first()[0] == pytest.approx(expected)
+    one_class = df.where("y = 1")
+    assert metrics.roc_auc(one_class, "y", "s").first()["auc"] is None
+    assert metrics.average_precision(df.where("y = 0"), "y", "s").first()[0] == 0.0
+
+
+def test_medians_with_gaps_repeats_and_an_empty_column(spark):
+    rows = [(float(i % 7), 3.0 if i % 3 else float(i), None) for i in range(50)] + [(None, float("nan"), None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    expected = [float(np.median([r[i] for r in rows[:50]])) for i in (0, 1)]
+    assert stats.exact_medians(df, ["a", "b", "c"]) == {"a": expected[0], "b": expected[1], "c": None}
