@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinicohort.config import new_run_dir, ship_package
 from clinicohort.llm import archives, exact_dedup, line_rules, packing, pieces, quality, secret_scan, simhash, toxicity, url_filter
-from clinicohort.llm.common import documents, tokenizer_file, whole
+from clinicohort.llm.common import documents, sampled, small, tokenizer_file, whole
 
 #: Verdicts by host and path.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -84,10 +84,12 @@ def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents, chosen by id, is held out from training."""
-    held_out = (F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 5 == 0).alias("held_out")
-    docs = documents(spark, data_dir).select("doc_id", "text", held_out)
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 5 == 0
+    docs = documents(spark, data_dir).select("doc_id", "text", held_out.alias("held_out"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out & F.col("toxic").isin(0, 1))
+    # Labels are sampled before they meet the texts, so that only texts to learn from leave the scan.
+    known = small(sampled(labels.select("doc_id", "toxic"), toxicity.SAMPLE_ROWS))
+    model = toxicity.train(docs.join(known, "doc_id"))
     return toxicity.score(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -35,6 +35,8 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "natives"),
     ("blind", "deaf", "disabled", "elderly"),
 )
+#: Labelled texts that a model is fitted on, at most.
+SAMPLE_ROWS = 40_000
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -80,7 +82,7 @@ def fit(
 
 
 def train(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 40_000,
+    labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS,
     min_texts: int = 5, min_lift: float = 4.0, terms=IDENTITY_TERMS, penalty: float = 1.0,
 ) -> tuple[dict[str, float], float]:
     """Weight of each feature, and the intercept, from rows with a label of 0 or 1.
