@@ -5,9 +5,9 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicohort import presets
@@ -75,6 +75,13 @@ def fahrenheit_to_celsius(f: str | Column) -> Column:
     return (col(f) - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0)
 
 
+def convert_columns(df: DataFrame, conversions: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """``df`` with each named column replaced by its conversion; names that ``df`` lacks are skipped.
+
+    A plain Python function on cells becomes a conversion with ``F.udf(function, type, useArrow=True)``."""
+    return df.withColumns({c: convert(col(c)) for c, convert in conversions.items() if c in df.columns})
+
+
 def text_matches(c: str | Column, pattern: str) -> Column:
     """Case-insensitive (Unicode) regular-expression search; NULL text gives false."""
     return F.coalesce(col(c).rlike("(?iu)" + pattern), F.lit(False))

@@ -112,6 +112,16 @@ def standard_transformer(fitted: Mapping[str, tuple]) -> SQLTransformer:
     return _replace_columns(parts, list(fitted))
 
 
+def fit_minmax(df: DataFrame, columns: Sequence[str]) -> SQLTransformer:
+    """A stage that rescales ``columns`` to [0, 1] by their range in ``df``."""
+    return minmax_transformer(minmax_stats(df, columns))
+
+
+def fit_standard(df: DataFrame, columns: Sequence[str]) -> SQLTransformer:
+    """A stage that centres ``columns`` and divides them by their deviation in ``df``."""
+    return standard_transformer(standard_stats(df, columns))
+
+
 def fill_transformer(values: Mapping[str, object], nan_as_null: bool = False) -> SQLTransformer:
     if nan_as_null:
         parts = [f"coalesce(CASE WHEN isnan({_q(c)}) THEN NULL ELSE {_q(c)} END, {_lit(v)}) AS {_q(c)}"

@@ -37,10 +37,14 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` (or any header CSV) with ``schema``."""
+    """Read a CSV folder written by ``write_csv`` (or any header CSV) with ``schema``.
+
+    Columns are taken in the order of ``schema``; timestamps may lack the fraction of a second."""
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clinicohort import presets
+from clinicohort.sources.csv import read_csv
+
+#: Session setting: ``csv`` reads ``<table>.csv`` (a file or folder with a header) instead of Parquet.
+TABLE_FORMAT_CONF = "clinicohort.table.format"
 
 _L = T.LongType()
 _I = T.IntegerType()
@@ -66,12 +70,14 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, kind: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{kind}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one clinical table from ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """Read one clinical table of ``data_dir`` with its declared schema, as Parquet unless the session says CSV."""
+    if spark.conf.get(TABLE_FORMAT_CONF, "parquet") == "csv":
+        return read_csv(spark, table_path(data_dir, name, "csv"), SCHEMAS[name])
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
