@@ -60,8 +60,12 @@ def fit(
     """Weights (the last is the intercept) of a logistic model with the penalty on score changes.
 
     ``rows`` lists the features present in each text, ``pairs`` the features that only the text or only
-    its counterfactual has.
+    its counterfactual has. The rarer label weighs more, by the cube root of the labels' ratio, so that
+    toxic texts with few insults are found where most texts are clean.
     """
+    share = np.clip(labels.mean(), 1 / len(labels), 1 - 1 / len(labels)) if len(labels) > 1 else 0.5
+    importance = np.where(labels == 1, (1 - share) ** (1 / 3), share ** (1 / 3))
+    importance /= importance.mean()
     row, at = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.array([i for r in rows for i in r], int)
     pair = np.repeat(np.arange(len(pairs)), [len(a) + len(b) for a, b in pairs])
     pair_at = np.array([i for a, b in pairs for i in (*a, *b)], int)
@@ -71,7 +75,7 @@ def fit(
     for _ in range(rounds):
         ahead = weights + 0.9 * momentum
         margin = np.bincount(row, ahead[at], len(rows)) + ahead[-1]
-        error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) * importance
         slope = np.append(np.bincount(at, error[row], size), error.sum()) / len(rows) + l2 * ahead
         if pairs:
             change = np.bincount(pair, sign * ahead[pair_at], len(pairs))

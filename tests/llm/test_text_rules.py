@@ -135,3 +135,11 @@ def test_neutral_mentions_are_not_toxic(spark):
     assert scores[5.0][0] < 0.5 < scores[5.0][1] and scores[5.0][2] < 0.5
     assert scores[5.0][0] < scores[0.0][0]
     assert toxicity.train(df.limit(0)) == ({}, 0.0)
+
+
+def test_the_rarer_label_weighs_more():
+    # Made up: 10 toxic texts with a word that some of the 110 others have too.
+    for others, flagged in ((12, True), (60, False)):
+        rows = [[0]] * (10 + others) + [[]] * (110 - others)
+        weights = toxicity.fit(rows, [], np.array([1.0] * 10 + [0.0] * 110), 1)
+        assert (weights.sum() > 0) == flagged and weights[-1] < 0
