@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import tiktoken
@@ -13,15 +15,20 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 class ByteTokens:
-    """``ids(text)`` for a rank file; texts that spell special tokens are ordinary text."""
+    """``ids(text)`` for a rank file; the JSON file of the same name lists the tokens added to the ranks.
+
+    An added token, such as the end-of-text mark, has its own id wherever a text spells it.
+    """
 
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        added = json.loads(Path(rank_file).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+        special = {token["content"]: token["id"] for token in added}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -47,8 +47,9 @@ def test_pieces_match_the_library(spark):
 
 def test_byte_tokens_match_the_library():
     ours, library = ByteTokens(tokenizer_file("byte_bpe_50k.tiktoken")), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
-    for text in ODD + mixtures(2000):
+    marked = ["<|endoftext|>", "end.<|endoftext|><|endoftext|>  Next", " \n <|endoftext|> a", "<|endoftext|", "<|ENDOFTEXT|>"]
+    assert np.frombuffer(ours.ids(marked[0]), "<u4").tolist() == [50256]
+    for text in ODD + marked + mixtures(2000):
         assert np.frombuffer(ours.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
