@@ -24,6 +24,8 @@ from clinicohort.llm.common import sampled, whole
 
 GOOD, SILENT, BAD = 1, 0, -1
 SIZE = 1 << 12
+#: Texts of each vote pattern that the scorer learns from besides the random ones.
+EXAMPLES = 20
 #: Letters become ``a`` or ``A``, digits ``0``, other ASCII characters stay; bytes above 127 count as letters.
 SHAPES = bytes(
     ord("a") if 97 <= b <= 122 or b > 127 else ord("A") if 65 <= b <= 90 else ord("0") if 48 <= b <= 57 else b for b in range(256)
@@ -122,24 +124,37 @@ def fit_scorer(index: list[np.ndarray], value: list[np.ndarray], target: np.ndar
 def score_quality(df: DataFrame, text: str = "text", sample_rows: int = 20_000, threshold: float = 0.5) -> DataFrame:
     """``df`` with ``quality`` (0 to 1) and ``kept`` (quality at least ``threshold``), in that order last.
 
-    Labellers and scorer are fitted on about ``sample_rows`` random rows, whose votes and hashed features (not
-    texts) go to the driver; all rows are scored. Null and wordless texts are rejected. An
-    empty table stays empty. Columns of ``df`` with the two result names are replaced.
+    The labellers are fitted on the vote patterns of all rows. The scorer is fitted on about ``sample_rows`` random
+    rows and up to ``EXAMPLES`` rows of every pattern, so that it also meets rare kinds of junk; their
+    votes and hashed features (not texts) go to the driver. All rows are scored. Null and wordless texts
+    are rejected. An empty table stays empty. Columns of ``df`` with the two result names are replaced.
     """
     ship_package(df.sparkSession)
     df = df.drop("quality", "kept")
+    texts = df.select(whole(text).alias("text"))
+    fields = "votes array<tinyint>, at array<int>, value array<float>"
 
-    @F.pandas_udf("votes array<tinyint>, at array<int>, value array<float>")
+    @F.pandas_udf(fields)
     def features(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in texts:
             yield pd.DataFrame([describe(t) for t in part], columns=["votes", "at", "value"])
 
-    rows = sampled(df.select(whole(text).alias("text")), sample_rows).select(features("text").alias("f")).select("f.*").toPandas()
-    if rows.empty:
+    def tally(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Vote patterns of one partition: the features of the first text of each, and how many texts have it."""
+        found: dict[tuple, list] = {}
+        for part in parts:
+            for votes, at, value in map(describe, part["text"]):
+                found.setdefault(tuple(votes), [votes, at, value, 0])[3] += 1
+        yield pd.DataFrame(list(found.values()), columns=["votes", "at", "value", "n"])
+
+    seen = texts.mapInPandas(tally, fields + ", n long").groupBy("votes", (F.spark_partition_id() % EXAMPLES).alias("slot"))
+    seen = seen.agg(F.sum("n").alias("n"), F.min(F.struct("at", "value")).alias("f")).select("votes", "f.*", "n").toPandas()
+    if seen.empty:
         return df.withColumns({"quality": F.lit(0.0), "kept": F.lit(False)})
-    votes = np.array([list(v) for v in rows["votes"]])
-    patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    target = fit_labellers(patterns, counts).posterior(votes)
+    patterns, slot = np.unique(np.array([list(v) for v in seen["votes"]]), axis=0, return_inverse=True)
+    labellers = fit_labellers(patterns, np.bincount(slot, seen["n"]))
+    rows = pd.concat([seen, sampled(texts, sample_rows).select(features("text").alias("f")).select("f.*").toPandas()])
+    target = labellers.posterior(np.array([list(v) for v in rows["votes"]]))
     weights = fit_scorer([np.asarray(a) for a in rows["at"]], [np.asarray(v) for v in rows["value"]], target)
 
     @F.pandas_udf("double")

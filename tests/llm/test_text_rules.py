@@ -110,6 +110,20 @@ def test_labellers_and_scorer_agree_with_planted_junk(spark):
     assert quality.score_quality(df.limit(0)).count() == 0
 
 
+def test_rare_junk_is_learned_from_all_texts(spark, monkeypatch):
+    # Made up: one text in 500 is junk, while the random sample has about 40 texts.
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(3000)]
+    words = lambda: " ".join(rng.choices(vocabulary, k=60))
+    rows = [(i, words().upper() + "!!" if i % 500 == 0 else words().capitalize() + ".") for i in range(6000)]
+    totals, fit = [], quality.fit_labellers
+    monkeypatch.setattr(quality, "fit_labellers", lambda votes, counts: totals.append(counts.sum()) or fit(votes, counts))
+    df = spark.createDataFrame(rows, "doc_id int, text string").repartition(12)
+    found = {r["doc_id"]: r["kept"] for r in quality.score_quality(df, sample_rows=40).collect()}
+    assert totals == [6000]
+    assert [i for i, kept in sorted(found.items()) if not kept] == list(range(0, 6000, 500))
+
+
 def test_silent_labellers_do_not_count_against_short_texts():
     # Patterns of seven votes: long clean texts, two kinds of junk, and short texts on which most are silent.
     votes = np.array([[1] * 7, [-1, -1, 1, 1, 1, 1, 1], [1, 1, 1, -1, -1, -1, 0], [1, 1, 1, 1, 0, 0, 0]])
