@@ -53,7 +53,7 @@ def describe(text: str) -> tuple[list[int], list[int], list[float]]:
     symbols = sum(raw.count(c) for c in b"#*$%&|<>") / n
     upper = sum(c for s, c in shapes.items() if s.startswith(b"A") and b"a" not in s) / n
     repeats = sum(a == b for a, b in zip(words, words[1:])) / n
-    top = max(Counter(words[:5000]).values()) / min(n, 5000)
+    top = max(Counter(words).values()) / n
     distinct = len(set(words)) / n
     echoed = 1 - len(set(zip(words, words[1:]))) / (n - 1) if n > 1 else 0.0
     votes = [

@@ -124,6 +124,13 @@ def test_rare_junk_is_learned_from_all_texts(spark, monkeypatch):
     assert [i for i, kept in sorted(found.items()) if not kept] == list(range(0, 6000, 500))
 
 
+def test_the_most_frequent_word_counts_over_the_whole_text():
+    clean, same = [f"word{i}" for i in range(5000)], ["again"] * 15_000
+    for words in (clean + same, same + clean):
+        assert quality.describe(" ".join(words))[0][4] == quality.BAD
+    assert quality.describe(" ".join(["again"] * 5000 + [f"word{i}" for i in range(95_000)]))[0][4] == quality.GOOD
+
+
 def test_silent_labellers_do_not_count_against_short_texts():
     # Patterns of seven votes: long clean texts, two kinds of junk, and short texts on which most are silent.
     votes = np.array([[1] * 7, [-1, -1, 1, 1, 1, 1, 1], [1, 1, 1, -1, -1, -1, 0], [1, 1, 1, 1, 0, 0, 0]])
