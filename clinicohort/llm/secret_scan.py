@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicohort.llm.char_models import CharModel, threshold
-from clinicohort.llm.common import kept, sampled, whole
+from clinicohort.llm.common import kept, whole
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds and patterns, in the order used for spans with equal starts. An assigned value needs 8 characters,
@@ -56,26 +56,26 @@ def _base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _samples(df: DataFrame, text: str, sample_rows: int) -> DataFrame:
-    """Secret parts found by the patterns (true) and ordinary identifiers (false) of a sample of texts."""
-    part = sampled(df.select(whole(text).alias("text")), sample_rows)
+def _samples(df: DataFrame, text: str) -> DataFrame:
+    """Secret parts found by the patterns (true) and ordinary identifiers (false) of all texts."""
+    texts = df.select(whole(text).alias("text"))
     values = [F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(2)), *[F.regexp_extract_all("text", F.lit(p), F.lit(0)) for _, p in BASE[1:]]]
-    secret = part.select(F.explode(F.concat(*values)).alias("value"), F.lit(True).alias("random")).where("length(value) >= 16")
-    plain = part.select(F.regexp_replace("text", "|".join(p for _, p in BASE), " ").alias("text"))
+    secret = texts.select(F.explode(F.concat(*values)).alias("value"), F.lit(True).alias("random")).where("length(value) >= 16")
+    plain = texts.select(F.regexp_replace("text", "|".join(p for _, p in BASE), " ").alias("text"))
     words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("value"), F.lit(False).alias("random"))
     return kept(secret.union(words))
 
 
-def scan_secrets(df: DataFrame, text: str = "text", sample_rows: int = 20_000, false_alarms: float = 0.001) -> DataFrame:
+def scan_secrets(df: DataFrame, text: str = "text", false_alarms: float = 0.001) -> DataFrame:
     """``df`` with ``base_spans`` and ``spans``: arrays of (start, kind, end) sorted by start, then kind.
 
     ``kind`` is a position in ``NAMES``. ``spans`` adds to the base spans the random-looking tokens that do not
-    overlap any of them. The models are fitted on about ``sample_rows`` random texts; patterns and
-    models are applied to all texts. Null counts as the empty text. If the sample holds no secrets or no
+    overlap any of them. The models are fitted on the secrets and ordinary words of all texts,
+    since secrets can be too rare for a sample. Null counts as the empty text. Without any secrets or
     ordinary words, only the base spans are found. Columns with the result names are replaced.
     """
     found = df.drop("base_spans", "spans").withColumn("base_spans", _base_spans(whole(text)))
-    samples = _samples(df, text, sample_rows)
+    samples = _samples(df, text)
     table = MODEL.fit(samples, "value", "random")
     if table is None:
         return found.withColumn("spans", F.col("base_spans"))

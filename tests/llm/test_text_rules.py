@@ -56,6 +56,18 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert masked[5000].endswith("and [secret] there") and masked[5001] == rows[-1][1]
 
 
+def test_secrets_of_one_text_in_many_teach_the_models(spark):
+    # Made up: one of 200,000 texts lists all labelled tokens.
+    rng = random.Random(8)
+    made_up = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n))
+    words = "array('configuration', 'transaction', 'implementation', 'management', 'processing')"
+    plain = spark.range(200_000).selectExpr("id as doc_id", f"concat_ws(' ', 'call', {words}[id % 5], {words}[id % 3]) as text")
+    rows = [(-1, "\n".join(f"token={made_up(24)}" for _ in range(300))), (-2, f"see {made_up(40)} there")]
+    df = plain.union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = secret_scan.scan_secrets(df).where("doc_id <> -1 and size(spans) > 0").collect()
+    assert [(r["doc_id"], [s["end"] - s["start"] for s in r["spans"]]) for r in found] == [(-2, [40])]
+
+
 def test_url_rules_and_models(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     rng = random.Random(6)
