@@ -20,7 +20,7 @@ ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 #: which is checked after matching, since a shorter one still uses up its text.
 BASE = (("assign", ASSIGNMENT), ("access", "AKIA[A-Z0-9]{12,}"), ("hex", "[0-9a-f]{32,}"))
 #: Tokens that the character models judge.
-CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
 #: Long tokens of letters alone or of digits alone: samples of ordinary identifiers.
 ORDINARY = "(?<![A-Za-z0-9+/_-])(?:[A-Za-z_-]{10,}|[0-9_-]{10,})(?![A-Za-z0-9+/_-])"
 MODEL = CharModel((*ascii_lowercase, *ascii_uppercase, "0123456789", "+/", "_-"), order=1)

@@ -49,11 +49,13 @@ def test_random_strings_are_told_from_identifiers(spark):
     rows = [(i, f"call {name()} with token={made_up(24)} then {name()}") for i in range(1200)]
     hidden = made_up(40)
     rows += [(5000, f"see {name()} and {hidden} there"), (5001, f"only {name()} here")]
+    rows += [(6000 + n, f"see {name()} and {made_up(n)} there") for n in (16, 17, 18, 19)]
     df = spark.createDataFrame(rows, "doc_id int, text string")
     found = {r["doc_id"]: r["spans"] for r in secret_scan.scan_secrets(df).where("doc_id >= 5000").collect()}
     assert [s["end"] - s["start"] for s in found[5000]] == [40] and found[5001] == []
+    assert [[s["end"] - s["start"] for s in found[6000 + n]] for n in (16, 17, 18, 19)] == [[16], [17], [18], [19]]
     masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(df).where("doc_id >= 5000").collect()}
-    assert masked[5000].endswith("and [secret] there") and masked[5001] == rows[-1][1]
+    assert masked[5000].endswith("and [secret] there") and masked[5001] == dict(rows)[5001]
 
 
 def test_secrets_of_one_text_in_many_teach_the_models(spark):
