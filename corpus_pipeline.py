@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clinicohort.config import new_run_dir
 from clinicohort.llm import exact_dedup, quality, secret_scan, simhash
-from clinicohort.llm.common import documents, kept, small
+from clinicohort.llm.common import documents, kept, small, whole
 from clinicohort.llm.jobs import pack_documents
 
 
@@ -31,9 +31,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate component."""
-    removed = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(small(kept(removed)), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each near-duplicate component, null ids last.
+
+    Ids can be null or repeat, so a row is told by its id and text, which no two rows share after exact dedup.
+    """
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(whole("text")).alias("text"))
+    keyed = docs.select(own.alias("row_key"), F.struct("*").alias("document"), "text")
+    removed = simhash.near_duplicates(keyed, key="row_key").where("row_key <> component_id").select("row_key")
+    return keyed.join(small(kept(removed)), "row_key", "left_anti").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from clinicohort.llm import exact_dedup, simhash
 from clinicohort.llm.components import connected_components
 
@@ -62,6 +63,16 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_near_copies_with_null_or_repeated_ids(spark):
+    long, other, third = (" ".join(f"{name}{i}" for i in range(3000)) for name in ("word", "other", "third"))
+    rows = [(None, long), (None, long + " end"), (1, other), (2, other + " end"), (2, third), (None, third + " end"), (3, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, df, "")
+    found = [(r["doc_id"], r["text"]) for r in left.collect()]
+    assert left.columns == df.columns and len(found) == 4
+    assert {(1, other), (2, third), (3, None)} < set(found) and {(None, long), (None, long + " end")} & set(found)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 299)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
