@@ -26,8 +26,8 @@ from sentencepiece import SentencePieceProcessor
 from clinicohort.llm.common import Memo
 
 MARK = "▁"
-#: The last letter before, or the last other character in front of, a change between letters and others.
-STEM_END = re.compile(r"[^\W\d_](?=[\W\d_])|[\W\d_](?=[^\W\d_])")
+#: Longer words are encoded anew each time, so that remembered words stay small.
+REMEMBERED_CHARS = 64
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -71,12 +71,14 @@ class PieceCodec:
         longest = [0] * len(text)
         for end, length in self.matches.iter(text):
             longest[end - length + 1] = length
-        found, at, failed, size = [], 0, 0, len(text)
+        found, at, size = [], 0, len(text)
+        failed = bytearray(size // 8 + 1)
         length = longest[0]
         while at < size:
             while length:
                 piece = text[at : at + length]
-                if piece in self.ids and not failed >> (at + length) & 1:
+                end = at + length
+                if piece in self.ids and not failed[end >> 3] >> (end & 7) & 1:
                     if not found or self.compatible[found[-1], piece]:
                         break
                 length -= 1
@@ -85,7 +87,7 @@ class PieceCodec:
                 at += length
                 length = longest[at] if at < size else 0
             else:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 length = len(found.pop())
                 at -= length
                 length -= 1
@@ -108,14 +110,18 @@ class PieceCodec:
         """Token count, joined ids and surface of a word.
 
         Where two characters are never neighbours inside a piece, nothing merges across them, so a word
-        such as ``end.`` is put together from its parts.
+        such as ``end.``, or a sentence without spaces, is put together from its parts.
         """
-        for found in STEM_END.finditer(word):
-            cut = found.start() + 1
-            if word[cut - 1 : cut + 1] not in self.inner:
-                return tuple(a + b for a, b in zip(self.words[word[:cut]], self.words[word[cut:]]))
-        ids = self.encode_word(word)
-        return len(ids), ",".join(map(str, ids)) + ",", self._surface(ids)
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.inner]
+        if cuts:
+            counts, ids, surfaces = zip(*[self.word(word[a:b]) for a, b in zip([0, *cuts], [*cuts, len(word)])])
+            return sum(counts), "".join(ids), "".join(surfaces)
+        found = self.encode_word(word)
+        return len(found), ",".join(map(str, found)) + ",", self._surface(found)
+
+    def word(self, word: str) -> tuple[int, str, str]:
+        """``_word``, remembered for words of up to ``REMEMBERED_CHARS`` characters."""
+        return self.words[word] if len(word) <= REMEMBERED_CHARS else self._word(word)
 
     def split(self, text: str) -> list[str]:
         """Words with their start marks; joined they give the marked text."""
@@ -158,7 +164,7 @@ class PieceCodec:
 
     def digest(self, text: str) -> tuple[int, str, str]:
         """Token count, SHA-256 of the comma-joined ids, SHA-256 of the decoded text."""
-        parts = [self.words[w] for w in self.split(text)]
+        parts = [self.word(w) for w in self.split(text)]
         ids = "".join([p[1] for p in parts])[:-1]
         decoded = "".join([p[2] for p in parts]).removeprefix(" ")
         return (

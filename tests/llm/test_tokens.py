@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from clinicohort.llm import packing
 from clinicohort.llm.byte_tokens import ByteTokens
 from clinicohort.llm.common import tokenizer_file
-from clinicohort.llm.pieces import PieceCodec, decoded, encoded
+from clinicohort.llm.pieces import PieceCodec, decoded, encoded, round_trip
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -45,6 +48,31 @@ def test_pieces_match_the_library(spark):
     assert [r["back"] for r in rows] == [library.decode(list(r["ids"])) for r in rows]
 
 
+def test_digests_of_long_texts_without_spaces_match_the_library(spark):
+    path = tokenizer_file("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    rng = random.Random(6)
+    texts = [
+        "今天的天气很好，我们去公园散步。" * 400,
+        "これはテストです。カタカナ、ひらがな、漢字。" * 300,
+        json.dumps({f"key_{i}": [i, {"ü": i / 7}] for i in range(2000)}, separators=(",", ":"), ensure_ascii=False),
+        "/".join(f"https://example.com/{i}?a=b&c=%20{i}" for i in range(1500)),
+        "".join(rng.choices("abcdeést", k=30_000)),
+        "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(5000)),
+        "a1" * 20_000,
+        *ODD,
+        *mixtures(500),
+        None,
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string").repartition(4)
+    rows = df.select("text", round_trip(F.col("text"), path).alias("r")).select("text", "r.*").collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ids = library.encode(r["text"] or "")
+        digests = [sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), library.decode(ids))]
+        assert [r["n_tokens"], r["ids_sha256"], r["decoded_sha256"]] == [len(ids), *digests]
+
+
 def test_byte_tokens_match_the_library():
     ours, library = ByteTokens(tokenizer_file("byte_bpe_50k.tiktoken")), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     marked = ["<|endoftext|>", "end.<|endoftext|><|endoftext|>  Next", " \n <|endoftext|> a", "<|endoftext|", "<|ENDOFTEXT|>"]
