@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicohort.config import new_run_dir, ship_package
-from clinicohort.llm import archives, exact_dedup, line_rules, packing, pieces, quality, secret_scan, simhash, toxicity, url_filter
+from clinicohort.llm import archives, exact_dedup, line_rules, packing, periodic_runs, phrase_index, pieces, quality, secret_scan, simhash, toxicity, url_filter
 from clinicohort.llm.common import documents, sampled, small, tokenizer_file, whole
 
 #: Verdicts by host and path.
@@ -104,3 +104,38 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(exact_dedup.without_spaces(whole("text")), 256).alias("text_sha256")
     marked = exact_dedup.mark_duplicates(documents(spark, data_dir).select("doc_id", "text", digest))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the one with most repetitions, and digests of all runs
+    and of the text without repetitions."""
+    ship_package(docs.sparkSession)
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("t")).select("doc_id", "t.*")
+    # Of equal exponents the earliest run comes first, then the shortest period.
+    order = lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), -r["start"], -r["period"], r.alias("run"))
+    found = found.withColumn("top", F.array_max(F.transform("runs", order))["run"])
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"top.{c}").alias(c) for c in ("start", "length", "period")],
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of a benchmark item, and the items they come from."""
+    found = phrase_index.find_passages(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    covered = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1))))
+    items = F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string")))
+    found = found.select("doc_id", F.col("n_words").cast("long"), F.size(covered).cast("long").alias("n_hit"), F.array_compact(items).alias("items"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
