@@ -112,13 +112,15 @@ def find_passages(
     items = items.select(F.col(f"`{item_key}`").alias("item_id"), words.alias("words")).where(F.size("words") > 0)
     items = kept(items.select(F.monotonically_increasing_id().alias("item"), "item_id", "words", F.least(F.size("words"), F.lit(width)).alias("span")))
     index = build_index(docs, text, key)
-    placed = _candidates(index, _rare_words(index, items, width), slop).groupBy("key", "body", "item").agg(F.collect_list("shift").alias("shifts"))
-    placed = placed.join(small(items), "item").groupBy("key", "body").agg(F.collect_list(F.struct("item_id", "words", "span", "shifts")).alias("items"))
-    placed = small(kept(placed))
+    placed = _candidates(index, _rare_words(index, items, width), slop).groupBy("key", "body", "item")
+    placed = small(kept(placed.agg(F.collect_list("shift").alias("shifts"))))
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(whole(text)).alias("body"), whole(text).alias("text"))
     same = lambda a, b: a["key"].eqNullSafe(b["key"]) & (a["body"] == b["body"])
-    held = texts.join(placed, same(texts, placed)).select(texts["key"], texts["body"], plain_words(F.col("text")).alias("words"), "items")
-    matches = F.array_distinct(F.flatten(F.transform("items", lambda i: _matches(F.col("words"), i, slop))))
-    held = kept(held.select("key", "body", matches.alias("matches")).where(F.size("matches") > 0).dropDuplicates(["key", "body"]))
+    held = texts.join(placed, same(texts, placed)).select(texts["key"], texts["body"], "text", "item", "shifts").join(small(items), "item")
+    item = F.struct("item_id", "words", "span", "shifts")
+    # As an array of one, the words of a text are split once and not anew for each window.
+    matches = F.transform(F.array(plain_words(F.col("text"))), lambda words: _matches(words, item, slop))[0]
+    held = held.select("key", "body", matches.alias("matches")).where(F.size("matches") > 0).groupBy("key", "body")
+    held = kept(held.agg(F.array_distinct(F.flatten(F.collect_list("matches"))).alias("matches")))
     all_docs, held = index.where("place = 0").select("key", "body", "n_words"), small(held)
     return all_docs.join(held, same(all_docs, held), "left").select(all_docs["key"].alias(key), "n_words", F.coalesce("matches", F.array()).alias("matches"))
