@@ -144,7 +144,8 @@ def prove(rows: DataFrame, group: str, key: str, leaf: str = "leaf") -> DataFram
     ship_package(rows.sparkSession)
     own = [c for c in rows.columns if c not in ("witness", "subroot", "root")]
     leaves = rows.select(F.col(f"`{group}`").alias("group"), F.col(f"`{key}`").alias("key"), F.col(f"`{leaf}`").alias("digest"), F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"))
-    ranked = exact_rank(leaves, [F.col("group").asc_nulls_first(), F.col("key").asc_nulls_first(), F.col("digest")])
+    # Kept first, since sorting reads its input twice, and digests may be columns still to be computed.
+    ranked = exact_rank(kept(leaves), [F.col("group").asc_nulls_first(), F.col("key").asc_nulls_first(), F.col("digest")])
     # A group is told by the rank of its first row, which also puts the groups in order.
     groups = kept(ranked.groupBy("group").agg(F.min("rank").alias("part")))
     placed = ranked.join(small(groups), ranked["group"].eqNullSafe(groups["group"]))

@@ -43,7 +43,7 @@ def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     words = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(whole(text)).alias("body"), split_words(whole(text)).alias("words"))
     postings = words.select("key", "body", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("place", "word"))
     folder = new_run_dir(docs.sparkSession, "phrase_index")
-    postings.select("key", "body", "n_words", F.lower("word").alias("term"), F.coalesce("place", F.lit(0)).alias("place")).write.parquet(folder)
+    postings.select("key", "body", "n_words", F.lower("word").alias("term"), F.coalesce("place", F.lit(0)).alias("place")).write.parquet(folder, compression="zstd")
     return docs.sparkSession.read.parquet(folder)
 
 
