@@ -22,12 +22,13 @@ from collections.abc import Iterator
 import pandas as pd
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinicohort.config import ship_package
 from clinicohort.llm.common import kept
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+#: Spans are read back by one task each, up to this many tasks.
+MAX_TASKS = 20_000
 RECORD_FIELDS = (
     "record_id string, record_type string, refers_to string, target_uri string, payload_digest string, "
     "payload_bytes long, payload binary"
@@ -138,20 +139,25 @@ def spans(file, span_bytes: int) -> Iterator[tuple[str, int, int]]:
     """``(member, start, length)`` of runs of whole records; a member without an index is one run."""
     members = directory(file)
     indexed = [n for n in members if n.startswith("indexes/") and n.endswith(".cdxj")]
-    for name, (start, size, method) in members.items():
-        if not name.startswith("archive/") or not name.endswith((".warc.gz", ".warc")):
-            continue
+    archives = [n for n in members if n.startswith("archive/") and n.endswith((".warc.gz", ".warc"))]
+    for name in archives:
+        start, size, method = members[name]
         if method:
             raise ValueError(f"{name} is compressed by ZIP; only stored archives can be read by range")
-        cuts = [0]
-        for index_start, index_size, index_method in (members[n] for n in indexed if len(indexed) == 1):
+        offsets = []
+        for index_start, index_size, index_method in (members[n] for n in indexed):
             lines = io.BufferedReader(Span(file, index_start, index_size), 1 << 16)
             if index_method:
                 lines = io.BytesIO(zlib.decompress(lines.read(), -15))
             for line in lines:
                 entry = json.loads(line[line.index(b"{") :])
-                if int(entry["offset"]) - cuts[-1] >= span_bytes:
-                    cuts.append(int(entry["offset"]))
+                # Entries name their archive by file name, which may be left out if there is just one.
+                if entry.get("filename", name if len(archives) == 1 else "").rpartition("/")[2] == name.rpartition("/")[2]:
+                    offsets.append(int(entry["offset"]))
+        cuts = [0]
+        for offset in sorted(offsets):
+            if offset - cuts[-1] >= span_bytes:
+                cuts.append(offset)
         for a, b in zip(cuts, [*cuts[1:], size]):
             yield name, start + a, b - a
 
@@ -223,5 +229,6 @@ def read_packages(spark: SparkSession, paths: DataFrame, span_bytes: int = 8 <<
                         part, size = [], 0
                 yield pd.DataFrame(part, columns=names)
 
-    located = paths.select("path").mapInPandas(locate, "path string, member string, start long, length long")
-    return located.repartition(F.col("path"), F.col("start")).mapInPandas(fetch, fields)
+    located = kept(paths.select("path").mapInPandas(locate, "path string, member string, start long, length long"))
+    # A stated number keeps adaptive execution from merging tasks by the small size of the span list.
+    return located.repartition(min(max(located.count(), 1), MAX_TASKS)).mapInPandas(fetch, fields)

@@ -80,6 +80,18 @@ def _array(values: list, kind: str) -> Column:
 
 
 def threshold(scored: DataFrame, ratio: str, label: str, false_alarms: float) -> float:
-    """The least ratio that at most a share ``false_alarms`` of the false-labelled samples exceed."""
-    value = scored.where(~F.col(label)).agg(F.percentile_approx(ratio, 1 - false_alarms, 100_000)).first()[0]
-    return max(0.0, value or 0.0)
+    """The least ratio, at 0 or above, that at most a share ``false_alarms`` of the false-labelled samples exceed.
+
+    Ratios are rounded up to three digits and counted, so the table that reaches the driver is bounded by
+    the range of the model's log ratios.
+    """
+    level = F.ceil(F.greatest(F.col(ratio), F.lit(0.0)) * 1000)
+    counts = scored.where(~F.col(label)).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    allowed = false_alarms * sum(r["count"] for r in counts)
+    limit = counts[0]["level"] if counts else 0
+    for r in counts:
+        limit = r["level"]
+        allowed -= r["count"]
+        if allowed < 0:
+            break
+    return limit / 1000
