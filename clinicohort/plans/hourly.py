@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,3 +158,66 @@ def approx_median_fill(spark: SparkSession, data_dir: str, accuracy: int = 10000
     write_table(stats.apply_fill(panel, values), f"{out}/filled")
     schema = T.StructType([T.StructField("variable", T.StringType()), T.StructField("fill_value", T.DoubleType())])
     return spark.createDataFrame([(c, None if values[c] is None else float(values[c])) for c in columns], schema)
+
+
+def trailing_hour_features(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
+    """Mean, least and greatest value of each vital over a patient's last ``hours`` clock hours, and its latest value.
+
+    Rows that share patient and hour are first reduced to one, with the mean of each vital's distinct values.
+    """
+    vitals = presets.HOURLY_VITALS
+    distinct = {v: F.array_sort(F.collect_set(nan_to_null(v))) for v in vitals}
+    rows = hourly(spark, data_dir).groupBy("Patient_ID", "Hour").agg(
+        *[values.alias(v) for v, values in distinct.items()], F.max("SepsisLabel").cast("int").alias("label")
+    )
+    mean = lambda v: F.aggregate(v, F.lit(0.0), lambda a, b: a + b) / F.nullif(F.size(v), F.lit(0))
+    rows = rows.withColumns({v: mean(F.col(v)) for v in vitals})
+    patient = Window.partitionBy("Patient_ID").orderBy("Hour")
+    recent, past = patient.rangeBetween(1 - hours, 0), patient.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = []
+    for v in vitals:
+        columns.append(F.last(v, True).over(past).alias(f"{v}_last"))
+        columns += [f(v).over(recent).alias(f"{v}_{name}") for name, f in (("mean", F.avg), ("min", F.min), ("max", F.max))]
+    return rows.select("Patient_ID", "Hour", *columns, "label")
+
+
+def baseline_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel variable's first value per patient, compared between septic and other patients."""
+    names = presets.HOURLY_DOUBLES
+    first = [F.min(F.when(nan_to_null(v).isNotNull(), F.struct("Hour", F.col(v).alias("value"))))["value"].alias(v) for v in names]
+    patients = hourly(spark, data_dir).groupBy("Patient_ID").agg(*first, F.coalesce(F.max("SepsisLabel") == 1, F.lit(False)).alias("septic"))
+    long = patients.unpivot(["septic"], names, "variable", "value").where("value is not null")
+    by_group = stats.summaries(long, ["variable", "septic"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    parts = ["patients", "mean", "sd", "q1", "median", "q3"]
+    side = lambda septic, group: [F.max(F.when(F.col("septic") == septic, F.col(p))).alias(f"{group}_{p}") for p in parts]
+    compared = by_group.groupBy("variable").agg(*side(True, "septic"), *side(False, "other"))
+    spread = F.sqrt((F.col("septic_sd") * F.col("septic_sd") + F.col("other_sd") * F.col("other_sd")) / 2)
+    compared = compared.withColumn("std_difference", (F.col("septic_mean") - F.col("other_mean")) / F.nullif(spread, F.lit(0.0)))
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("septic_patients", "other_patients")}
+    return spark.createDataFrame([(v,) for v in names], "variable string").join(compared, "variable", "left").withColumns(counts)
+
+
+def warning_lead_times(spark: SparkSession, data_dir: str, highest: int = 11) -> DataFrame:
+    """For every warning threshold: septic patients warned by the first labelled hour, the lead, and false alarms."""
+    hours = scored_hours(hourly(spark, data_dir)).groupBy("Patient_ID", "Hour")
+    hours = hours.agg(F.max("score").alias("score"), F.max("SepsisLabel").alias("septic"))
+    levels = range(1, highest + 1)
+    alarm = lambda t: F.struct(
+        F.lit(t).alias("threshold"), F.min(F.when(F.col("score") >= t, F.col("Hour"))).alias("first"), F.count_if(F.col("score") >= t).alias("alarms")
+    )
+    mark = F.min(F.when(F.col("septic") == 1, F.col("Hour"))).alias("mark")
+    patients = hours.groupBy("Patient_ID").agg(mark, F.count("*").alias("hours"), F.array(*map(alarm, levels)).alias("alarms"))
+    each = patients.select("mark", "hours", F.inline("alarms"))
+    septic, warned = F.col("mark").isNotNull(), F.col("first") <= F.col("mark")
+    # Leads are whole hours of a stay, so the exact median counts few distinct values.
+    found = each.groupBy("threshold").agg(
+        F.count_if(septic).alias("septic_patients"),
+        F.count_if(warned).alias("warned_patients"),
+        F.percentile(F.when(warned, F.col("mark") - F.col("first")), F.lit(0.5)).alias("median_lead_hours"),
+        F.count_if(~septic).alias("other_patients"),
+        F.count_if(~septic & F.col("first").isNotNull()).alias("false_alarm_patients"),
+        (F.sum(F.when(~septic, F.col("alarms"))) / F.sum(F.when(~septic, F.col("hours")))).alias("false_alarm_share"),
+    )
+    thresholds = spark.range(1, highest + 1).select(F.col("id").cast("int").alias("threshold"))
+    counts = ["septic_patients", "warned_patients", "other_patients", "false_alarm_patients"]
+    return thresholds.join(found, "threshold", "left").na.fill(0, counts)
