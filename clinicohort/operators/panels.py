@@ -11,9 +11,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicohort import presets
@@ -94,6 +94,54 @@ def merged_panel(
     return wide.join(lab, "subject_id", "left")
 
 
+def results_panel(
+    chartevents: DataFrame,
+    labevents: DataFrame,
+    labels: DataFrame,
+    items: Mapping[int, str] = presets.RESULT_COLUMNS,
+    vital_items: Mapping[int, str] = presets.VITAL_ITEMS,
+    label_col: str = "has_sepsis",
+) -> DataFrame:
+    """One row per (subject_id, charttime): value and unit of each of ``items``, the labelled panel's vitals, and the label.
+
+    The first lab result by delivery counts, else the first bedside reading; values and units are looked up separately. Rows have a
+    value of an item, or a value or unit of a vital. Each item's texts are reduced first and the wide row is put together
+    from one map, so its width costs no further text buffers."""
+    cols = ["subject_id", "charttime", "itemid", "value", "valueuom"]
+    labs = labevents.where(F.col("itemid").isin(list(items))).select(*cols, F.lit(False).alias("bedside"), F.col("labevent_id").alias("number"))
+    chart = chartevents.where(F.col("itemid").isin([*items, *vital_items])).select(*cols, F.lit(True).alias("bedside"), F.col("row_id").alias("number"))
+    filled = lambda c: F.when(F.col(c).isNotNull(), F.struct("bedside", "number"))
+    vital = F.col("bedside") & F.col("itemid").isin(list(vital_items)) & (F.col("value").isNotNull() | F.col("valueuom").isNotNull())
+    cells = labs.unionByName(chart).groupBy("subject_id", "charttime", "itemid").agg(
+        F.min_by("value", filled("value")).alias("value"), F.min_by("valueuom", filled("valueuom")).alias("unit"), F.max(vital).alias("vital")
+    )
+    rows = cells.groupBy("subject_id", "charttime").agg(
+        F.map_from_entries(F.collect_list(F.struct("itemid", F.struct("value", "unit")))).alias("cells"),
+        F.max("vital").alias("vital"),
+        F.max(F.col("itemid").isin(list(items)) & F.col("value").isNotNull()).alias("result"),
+    ).where("vital or result")
+    cell = lambda item, part: F.col("cells")[F.lit(item).cast("long")][part]
+    results = []
+    for item, name in items.items():
+        results += [cell(item, "value").alias(name), F.when(F.col("result"), cell(item, "unit")).alias(f"{name}_valueuom")]
+    vitals = {name: cell(item, "value") for item, name in vital_items.items() if item not in items}
+    wide = fold_temperature(rows.select("subject_id", "charttime", *results, *[v.alias(name) for name, v in vitals.items()]))
+    return wide.join(labels.select("subject_id", F.col("has_disease").alias(label_col)), "subject_id", "left")
+
+
+def translate_columns(df: DataFrame, targets: Mapping[str, str], conversions: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Fold duplicate columns together: each source of ``targets``, in order, replaces its target where it is not null.
+
+    The source is converted first and then dropped. Sources without a conversion stay as they are; a missing target is created."""
+    for source, target in targets.items():
+        if source in conversions:
+            old = F.col(f"`{target}`") if target in df.columns else F.lit(None)
+            new = F.when(F.col(f"`{source}`").isNotNull(), conversions[source](F.col(f"`{source}`"))).otherwise(old)
+            df = df.withColumn(target, new)
+            df = df.drop(source) if source != target else df
+    return df
+
+
 def daily_vitals(chartevents: DataFrame, items: Mapping[int, str] = DAILY_VITALS) -> DataFrame:
     """(subject_id, chart_date) rows with the first numeric reading per vital by (charttime, row_id);
     NaN is missing; days without any vital drop out."""

@@ -98,6 +98,22 @@ def merge_panels(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return merged
 
 
+def merge_panels_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab and bedside results with the labelled vitals, one value and one unit column per item."""
+    t = Tables(spark, data_dir)
+    return panel_ops.results_panel(t.chartevents, t.labevents, text_labels(spark, data_dir))
+
+
+def translate_columns(spark: SparkSession, data_dir: str, targets=None, conversions=None) -> DataFrame:
+    """The merged results without units, duplicate measurements folded into one column each.
+
+    By default the first three duplicates are trimmed, and the last, which has no conversion, stays a column of its own."""
+    targets = targets or presets.DUPLICATE_RESULTS
+    conversions = conversions or {source: F.trim for source in list(presets.DUPLICATE_RESULTS)[:3]}
+    merged = merge_panels_exact(spark, data_dir)
+    return panel_ops.translate_columns(merged.drop(*[c for c in merged.columns if c.endswith("_valueuom")]), targets, conversions)
+
+
 def daily_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early-warning score per subject and chart day."""
     return panel_ops.daily_warning_scores(Tables(spark, data_dir).chartevents)

@@ -42,6 +42,41 @@ LAB_ITEMS: dict[int, str] = {
     50920: "Estimated GFR (MDRD equation)",
 }
 
+# The same items with one short column name each.
+RESULT_COLUMNS: dict[int, str] = {
+    51222: "hemoglobin",
+    51279: "red_blood_cell",
+    51240: "large_platelets",
+    50861: "alt",
+    50878: "ast",
+    225651: "direct_bilirubin",
+    50867: "amylase",
+    51301: "white_blood_cells",
+    227444: "crp",
+    225170: "platelets",
+    220615: "creatinine_serum",
+    225690: "total_bilirubin",
+    229761: "creatinine_whole_blood",
+    226751: "creatinine_apache_ii_score",
+    226752: "creatinine_apache_ii_value",
+    227005: "creatinine_apache_iv",
+    51221: "hematocrit",
+    51265: "platelet_count",
+    51248: "mch",
+    51250: "mcv",
+    51249: "mchc",
+    50912: "creatinine",
+    50920: "estimated_gfr",
+}
+
+# Duplicate measurements and the column that takes them in, in order: a later one wins.
+DUPLICATE_RESULTS: dict[str, str] = {
+    "creatinine_whole_blood": "creatinine",
+    "creatinine_serum": "creatinine",
+    "platelets": "platelet_count",
+    "creatinine_apache_iv": "creatinine",
+}
+
 # Early-warning inputs of the snapshot jobs, in snapshot column order.
 SNAPSHOT_ITEMS: dict[int, str] = {
     225309: "sbp",
