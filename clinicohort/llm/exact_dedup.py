@@ -3,6 +3,9 @@
 Texts are equal when they are identical after deleting every ASCII space, tab and line-break character.
 Only rows whose length is shared get a prefix hash, and only rows whose length and prefix are shared
 have their whole content hashed.
+
+Shared lengths and prefixes are told to all tasks as a bitmap of fixed size, so texts stay where they are read,
+however many groups of copies there are. Two values can meet in one bit, which only has a few rows hashed for nothing.
 """
 
 from __future__ import annotations
@@ -15,10 +18,30 @@ from clinicohort.llm.common import kept, small, whole
 SPACES = " \t\n\x0b\x0c\r"
 
 
+#: Bits of the bitmap of shared values; 16 MB.
+BITS = 1 << 27
+
+
 def without_spaces(text: Column) -> Column:
     return F.translate(text, SPACES, "")
 
 
+def _place(*values: str) -> Column:
+    return F.pmod(F.xxhash64(*values), F.lit(BITS))
+
+
+def _with_shared(df: DataFrame, values: list[str], flag: str) -> DataFrame:
+    """``df`` with ``flag``: true for every row whose ``values`` occur in another row too, and for few others."""
+    place = _place(*values)
+    shared = df.where(F.col(values[-1]).isNotNull()).groupBy(*values).count().where("count > 1")
+    bits = shared.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    joined = df.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(kept(bits)), "_bucket", "left")
+    return joined.withColumn(flag, F.coalesce(bit & F.col(values[-1]).isNotNull(), F.lit(False))).drop("_bucket", "_bits")
+
+
 def mark_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", prefix: int = 256) -> DataFrame:
     """``df`` with ``keep_id``, ``group_size`` and ``kept``.
 
@@ -30,17 +53,12 @@ def mark_duplicates(df: DataFrame, text: str = "text", key: str = "doc_id", pref
     df, own = df.drop("keep_id", "group_size", "kept"), F.col(f"`{key}`")
     bare = without_spaces(whole(text))
     keyed = df.withColumns({"_size": F.length(bare).cast("long"), "_chars": F.length(whole(text))})
-    lengths = kept(keyed.groupBy("_size").count().where("count > 1").select("_size", F.lit(True).alias("_shared_size")))
-    keyed = keyed.join(small(lengths), "_size", "left").withColumn(
-        "_head", F.when(F.col("_shared_size"), F.xxhash64(F.substring(bare, 1, prefix)))
-    )
-    heads = keyed.where("_head is not null").groupBy("_size", "_head").count().where("count > 1")
-    heads = kept(heads.select("_size", "_head", F.lit(True).alias("_shared_head")))
+    keyed = _with_shared(keyed, ["_size"], "_shared_size")
+    keyed = keyed.withColumn("_head", F.when(F.col("_shared_size"), F.xxhash64(F.substring(bare, 1, prefix))))
+    keyed = _with_shared(keyed, ["_size", "_head"], "_shared_head")
     # A row that is alone at this point gets a short key of its own length and head, which no digest equals.
     alone = F.concat_ws(":", "_size", F.coalesce("_head", F.xxhash64(own)))
-    keyed = keyed.join(small(heads), ["_size", "_head"], "left").withColumn(
-        "_digest", F.when(F.col("_shared_head"), F.sha2(bare, 256)).otherwise(alone)
-    )
+    keyed = keyed.withColumn("_digest", F.when(F.col("_shared_head"), F.sha2(bare, 256)).otherwise(alone))
     first = F.min(F.struct((-F.col("_chars")).alias("chars"), own.isNull().alias("no_id"), own.alias("id")))
     groups = keyed.where("_shared_head").groupBy("_digest").agg(F.count("*").alias("_rows"), first.alias("_first"))
     groups = kept(groups.where("_rows > 1"))
