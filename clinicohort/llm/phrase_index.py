@@ -122,5 +122,5 @@ def find_passages(
     matches = F.transform(F.array(plain_words(F.col("text"))), lambda words: _matches(words, item, slop))[0]
     held = held.select("key", "body", matches.alias("matches")).where(F.size("matches") > 0).groupBy("key", "body")
     held = kept(held.agg(F.array_distinct(F.flatten(F.collect_list("matches"))).alias("matches")))
-    all_docs, held = index.where("place = 0").select("key", "body", "n_words"), small(held)
+    all_docs = index.where("place = 0").select("key", "body", "n_words")
     return all_docs.join(held, same(all_docs, held), "left").select(all_docs["key"].alias(key), "n_words", F.coalesce("matches", F.array()).alias("matches"))
