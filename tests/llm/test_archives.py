@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import json
 import zipfile
 
 import pytest
@@ -56,3 +57,20 @@ def test_zip64_values_are_read(tmp_path, monkeypatch):
     (tmp_path / "no.zip").write_bytes(b"plain")
     with fs.LocalFileSystem().open_input_file(str(tmp_path / "no.zip")) as file, pytest.raises(ValueError):
         archives.directory(file)
+
+
+@pytest.mark.parametrize("sort", [False, True])
+def test_one_index_over_several_archives(spark, tmp_path, sort):
+    path, entries = tmp_path / "two.wacz", []
+    with zipfile.ZipFile(path, "w") as package:
+        for name in ("a", "b"):
+            data = b""
+            for i in range(20):
+                part = gzip.compress(archives.record(f"urn:{name}{i}", "http://x", f"{name}{i}".encode() * (i + 1), None, "2024-01-01T00:00:00Z"))
+                entries.append((f"{i % 7}", json.dumps({"filename": f"{name}.warc.gz", "offset": len(data), "length": len(part)})))
+                data += part
+            package.writestr(f"archive/{name}.warc.gz", data)
+        package.writestr("indexes/index.cdxj", "\n".join(f"com,x)/{k} 2024 {e}" for k, e in (sorted(entries) if sort else entries)))
+    rows = archives.read_packages(spark, spark.createDataFrame([(str(path),)], "path string"), span_bytes=1000).collect()
+    assert {r["record_id"]: bytes(r["payload"]) for r in rows} == {f"urn:{n}{i}": f"{n}{i}".encode() * (i + 1) for n in "ab" for i in range(20)}
+    assert len(rows) == 40
