@@ -20,6 +20,12 @@ def whole(column: str) -> Column:
     return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
 
 
+def numbered_columns(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with columns named ``c0``, ``c1`` and so on, which no working column clashes with, and the new name of each."""
+    name = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    return df.toDF(*name.values()), name
+
+
 def kept(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder: computed once, safe from lost executors."""
     checkpoint_dir(df.sparkSession)

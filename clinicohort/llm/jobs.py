@@ -28,23 +28,27 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the fixed kinds, a digest of their spans, and all spans."""
     found = secret_scan.scan_secrets(documents(spark, data_dir).select("doc_id", "text"))
     base = F.col("base_spans")
+    kinds = F.transform(base, lambda s: s["kind"])
     counts = [
-        F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for kind, (name, _) in enumerate(secret_scan.BASE)
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{name}") for kind, (name, _) in enumerate(secret_scan.BASE)
     ]
     digest = F.sha2(secret_scan.span_text(base), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, secret_scan.span_text(F.col("spans")).alias("spans"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page written to web-archive packages, repeated payloads as revisits, and read back by range."""
+    """Every page written to web-archive packages, repeated payloads as revisits, and read back by range.
+
+    Of equal payloads all pages with the smallest id hold a response, more than one if that id repeats. Pages without an id are
+    revisits of it, or responses if no page with that payload has an id.
+    """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     page = F.concat(F.lit("urn:page:"), F.col("page_id").cast("string"))
     rows = pages.select("page_id", F.coalesce(page, F.lit("urn:page:")).alias("record_id"), F.col("url").alias("uri"), whole("html").cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     first = pages.select("page_id", F.sha1(whole("html").cast("binary")).alias("digest")).groupBy("digest")
     first = first.agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    other = F.when(F.col("page_id") != F.col("first"), F.concat(F.lit("urn:page:"), F.col("first").cast("string")))
+    other = F.when(F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first")), F.concat(F.lit("urn:page:"), F.col("first").cast("string")))
     marked = rows.join(first, "digest", "left").select("record_id", "uri", "payload", other.alias("refers_to"))
     packages = archives.write_packages(marked, new_run_dir(spark, "archived_pages"), "2024-01-01T00:00:00Z")
     number = lambda c: F.nullif(F.regexp_extract(c, r"urn:page:(-?\d*)", 1), F.lit("")).cast("long")

@@ -35,6 +35,9 @@ class Rules:
     shouts_per_word: float = 0.3
     unclosed_words: int = 30
     most_lost: float = 0.5
+    #: A menu with one entry per line: so many lines in a row, each of at most so many words and not closed.
+    menu_lines: int = 6
+    menu_words: int = 3
 
 
 def line_failure(line: str, rules: Rules = Rules()) -> str | None:
@@ -53,6 +56,23 @@ def line_failure(line: str, rules: Rules = Rules()) -> str | None:
     return None
 
 
+def in_menus(lines: list[str], rules: Rules = Rules()) -> set[int]:
+    """Places of the lines that belong to a menu with one entry per line; blank lines don't interrupt it."""
+    found: set[int] = set()
+    run: list[int] = []
+    for at, line in enumerate([*lines, "."]):
+        entry = line.strip()
+        if not entry:
+            continue
+        if len(entry) <= 40 and entry.count(" ") < rules.menu_words and not entry.endswith(CLOSING):
+            run.append(at)
+            continue
+        if len(run) >= rules.menu_lines:
+            found.update(run)
+        run = []
+    return found
+
+
 def _in_repeated_windows(words: list[bytes]) -> int:
     """Number of words that lie in a three-word window which occurs at least twice."""
     if len(words) < 4:
@@ -79,8 +99,9 @@ def measure(text: str, rules: Rules = Rules()) -> tuple:
     words = raw.split()
     lines = text.split("\n")
     seen: set[str] = set()
+    menus = in_menus(lines, rules)
     good, repeats, lost, total = [], 0, 0, 0
-    for line in lines:
+    for at, line in enumerate(lines):
         if line in seen:
             repeats += 1
         elif line.strip(" \t\r\x0b\x0c"):
@@ -88,7 +109,7 @@ def measure(text: str, rules: Rules = Rules()) -> tuple:
         else:
             continue
         total += len(line)
-        if line_failure(line, rules):
+        if at in menus or line_failure(line, rules):
             lost += len(line)
         else:
             good.append(line)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clinicohort.config import ship_package
 from clinicohort.llm.byte_tokens import byte_tokens
-from clinicohort.llm.common import kept, whole
+from clinicohort.llm.common import kept, numbered_columns, whole
 
 CAPACITY = 1024
 
@@ -160,16 +160,19 @@ def pack(
 ) -> DataFrame:
     """``df`` with the ``sequence_id`` and ``offset`` of each row; a sequence holds at most ``capacity``.
 
-    Every row needs a ``length`` from 1 to ``capacity``. Rows are dealt to shards of about ``shard_size``
+    Every row needs a ``length`` from 1 to ``capacity``; any other stops the job. Rows are dealt to shards of about ``shard_size``
     in turn, so each shard sees all lengths, ties and repeated rows included. An empty table stays empty.
     """
     ship_package(df.sparkSession)
     df = df.drop("sequence_id", "offset")
-    numbered = kept(df.withColumn("_row", F.monotonically_increasing_id()))
+    rows, name = numbered_columns(df)
+    size = F.col(name[length])
+    fits = F.when(size.between(1, capacity), size.cast("int")).otherwise(F.raise_error(F.lit(f"{length} must be from 1 to {capacity}")).cast("int"))
+    numbered = kept(rows.withColumns({"size": fits, "_row": F.monotonically_increasing_id()}))
     shards = max(1, -(-numbered.count() // shard_size))
     numbered = numbered.withColumn("shard", F.pmod(F.xxhash64("_row"), F.lit(shards)).cast("int"))
     numbered = kept(numbered.withColumn("at", F.row_number().over(Window.partitionBy("shard").orderBy("_row")) - 1))
-    item = F.struct("at", F.col(f"`{length}`").cast("int").alias("size"))
+    item = F.struct("at", "size")
     state = numbered.groupBy("shard").agg(F.transform(F.array_sort(F.collect_list(item)), lambda i: i["size"]).alias("sizes"))
     none = F.lit(None).cast("array<int>")
     state = state.select("shard", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), "sizes", none.alias("own"), none.alias("guest"))
@@ -184,7 +187,7 @@ def pack(
     before = Window.partitionBy("shard", "bin").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     return (
         numbered.join(places, ["shard", "at"])
-        .withColumn("offset", F.coalesce(F.sum(F.col(f"`{length}`")).over(before), F.lit(0)).cast("long"))
+        .withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)).cast("long"))
         .withColumn("sequence_id", F.col("shard").cast("long") * F.lit(1 << 32) + F.col("bin"))
-        .select(*[F.col(f"`{c}`") for c in df.columns], "sequence_id", "offset")
+        .select(*[F.col(new).alias(c) for c, new in name.items()], "sequence_id", "offset")
     )

@@ -7,6 +7,7 @@ are reported when the random-string model fits them clearly better.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 BASE = (("assign", ASSIGNMENT), ("access", "AKIA[A-Z0-9]{12,}"), ("hex", "[0-9a-f]{32,}"))
 #: Tokens that the character models judge.
 CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
+#: Identifiers that are random by design but no secrets.
+UNIQUE_ID = "^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
 #: Long tokens of letters alone or of digits alone: samples of ordinary identifiers.
 ORDINARY = "(?<![A-Za-z0-9+/_-])(?:[A-Za-z_-]{10,}|[0-9_-]{10,})(?![A-Za-z0-9+/_-])"
 MODEL = CharModel((*ascii_lowercase, *ascii_uppercase, "0123456789", "+/", "_-"), order=1)
@@ -28,25 +31,52 @@ SPAN = "array<struct<start:int,kind:int,end:int>>"
 NAMES = (*(kind for kind, _ in BASE), "random")
 
 
-def _spans(text: Column, pattern: str, kind: int, accept) -> Column:
-    """Spans of the leftmost non-overlapping matches that ``accept`` (match -> Column), in code points.
+def later(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array under ``combine``; each pass reaches twice as far back, so long arrays stay cheap."""
+
+    def step(state: Column, reach: Column) -> Column:
+        rest = F.size(state) - reach
+        return F.concat(F.slice(state, F.lit(1), reach), F.zip_with(F.slice(state, reach + 1, rest), F.slice(state, F.lit(1), rest), combine))
+
+    reaches = F.array(*[F.lit(1 << i) for i in range(31)])
+    # As an array of one, the values are computed once.
+    return F.transform(F.array(values), lambda v: F.aggregate(F.filter(reaches, lambda r: r < F.size(v)), v, step))[0]
+
+
+def _spans(text: Column, pattern: str, kind: int, accept: Callable[[Column], Column]) -> Column:
+    """Spans of the leftmost non-overlapping matches that ``accept``, in code points.
 
     A match starts after the text between the matches before it and those matches themselves.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The text after the last match has no partner and becomes a piece that is not accepted.
-    piece = lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("size"), accept(m).alias("good"))
-    pieces = F.zip_with(matches, F.split(text, pattern), piece)
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPAN})").alias("found"))
+    piece = lambda m, gap: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(m), F.lit(0)).alias("size"), F.coalesce(accept(m) & m.isNotNull(), F.lit(False)).alias("good"))
+
+    def placed(pieces: Column) -> Column:
+        ends = _running(F.transform(pieces, lambda p: p["gap"] + p["size"]), lambda a, b: a + b)
+        span = lambda p, end: F.when(p["good"], F.struct((end - p["size"]).alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+        return F.array_compact(F.zip_with(pieces, ends, span))
 
-    def step(state: Column, piece: Column) -> Column:
-        first = state["at"] + piece["gap"]
-        end = first + piece["size"]
-        span = F.struct(first.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(piece["good"] & piece["size"].isNotNull(), F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+    found = F.transform(F.array(F.zip_with(matches, F.split(text, pattern), piece)), placed)[0]
+    return F.when(text.rlike(pattern), found).otherwise(F.expr(f"cast(array() as {SPAN})"))
 
-    none = F.expr(f"cast(array() as {SPAN})")
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda s: s["found"])).otherwise(none)
+
+def _apart(base: Column, random: Column) -> Column:
+    """Base spans and those random ones that overlap none of them, by start, then kind."""
+    is_base = lambda s: s["kind"] < len(BASE)
+
+    def chosen(spans: Column) -> Column:
+        ends = _running(F.transform(spans, lambda s: F.when(is_base(s), s["end"]).otherwise(0)), later)
+        starts = F.transform(F.reverse(spans), lambda s: F.when(is_base(s), s["start"]).otherwise(2**31 - 1))
+        free = F.zip_with(ends, F.reverse(_running(starts, lambda a, b: F.least(a, b))), lambda end, start: F.struct(end.alias("after"), start.alias("before")))
+        fits = lambda s, f: is_base(s) | ((f["after"] <= s["start"]) & (s["end"] <= f["before"]))
+        return F.array_compact(F.zip_with(spans, free, lambda s, f: F.when(fits(s, f), s)))
+
+    return F.when(F.size(random) == 0, base).otherwise(F.transform(F.array(F.array_sort(F.concat(base, random))), chosen)[0])
 
 
 def _base_spans(text: Column) -> Column:
@@ -56,14 +86,17 @@ def _base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def _samples(df: DataFrame, text: str) -> DataFrame:
-    """Secret parts found by the patterns (true) and ordinary identifiers (false) of all texts."""
+def _samples(df: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
+    """Secret parts found by the patterns (true), and ordinary identifiers (false), of all texts.
+
+    Only the second are written to the checkpoint folder, so that no secret is left there.
+    """
     texts = df.select(whole(text).alias("text"))
     values = [F.regexp_extract_all("text", F.lit(ASSIGNMENT), F.lit(2)), *[F.regexp_extract_all("text", F.lit(p), F.lit(0)) for _, p in BASE[1:]]]
     secret = texts.select(F.explode(F.concat(*values)).alias("value"), F.lit(True).alias("random")).where("length(value) >= 16")
     plain = texts.select(F.regexp_replace("text", "|".join(p for _, p in BASE), " ").alias("text"))
     words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("value"), F.lit(False).alias("random"))
-    return kept(secret.union(words))
+    return secret, kept(words)
 
 
 def scan_secrets(df: DataFrame, text: str = "text", false_alarms: float = 0.001) -> DataFrame:
@@ -75,15 +108,14 @@ def scan_secrets(df: DataFrame, text: str = "text", false_alarms: float = 0.001)
     ordinary words, only the base spans are found. Columns with the result names are replaced.
     """
     found = df.drop("base_spans", "spans").withColumn("base_spans", _base_spans(whole(text)))
-    samples = _samples(df, text)
-    table = MODEL.fit(samples, "value", "random")
+    secret, words = _samples(df, text)
+    table = MODEL.fit(secret.union(words), "value", "random")
     if table is None:
         return found.withColumn("spans", F.col("base_spans"))
-    limit = threshold(samples.withColumn("ratio", MODEL.ratio(F.col("value"), table)), "ratio", "random", false_alarms)
-    random = _spans(whole(text), CANDIDATE, len(BASE), lambda m: MODEL.ratio(m, table) > limit)
-    base = F.col("base_spans")
-    apart = F.filter(random, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return found.withColumn("spans", F.array_sort(F.concat(base, apart)))
+    limit = threshold(words.withColumn("ratio", MODEL.ratio(F.col("value"), table)), "ratio", "random", false_alarms)
+    suspect = lambda m: (MODEL.ratio(m, table) > limit) & ~m.rlike(UNIQUE_ID)
+    found = found.withColumn("spans", _spans(whole(text), CANDIDATE, len(BASE), suspect))
+    return found.withColumn("spans", _apart(F.col("base_spans"), F.col("spans")))
 
 
 def span_text(spans: Column) -> Column:
@@ -95,15 +127,10 @@ def span_text(spans: Column) -> Column:
 def mask_secrets(df: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``df`` with every found span of ``text`` replaced by ``mask``; texts without secrets are unchanged."""
     body = F.col(f"`{text}`")
-
-    def step(state: Column, span: Column) -> Column:
-        between = F.concat(F.substring(body, state["at"] + 1, span["start"] - state["at"]), F.lit(mask))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.concat(state["out"], F.when(span["start"] >= state["at"], between).otherwise("")).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.substring(body, s["at"] + 1, F.length(body))))
+    ends = F.concat(F.array(F.lit(0)), _running(F.transform("spans", lambda s: s["end"]), later))
+    between = lambda s, end: F.when(s.isNull(), F.substring(body, end + 1, F.length(body))).when(
+        s["start"] >= end, F.concat(F.substring(body, end + 1, s["start"] - end), F.lit(mask))
+    )
+    masked = F.array_join(F.zip_with("spans", ends, between), "")
     found = scan_secrets(df, text)
     return found.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(body)).select(*[F.col(f"`{c}`") for c in df.columns])

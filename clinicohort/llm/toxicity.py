@@ -37,6 +37,8 @@ IDENTITY_TERMS = (
 )
 #: Labelled texts that a model is fitted on, at most.
 SAMPLE_ROWS = 40_000
+#: How much more the rarer label may weigh; chosen by folds of the labelled texts.
+BALANCES = (0.0, 1 / 3, 1 / 2)
 WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -55,16 +57,15 @@ def swapped(text: str, terms=IDENTITY_TERMS) -> str | None:
 
 def fit(
     rows: list[list[int]], pairs: list[tuple[list[int], list[int]]], labels: np.ndarray, size: int,
-    penalty: float = 1.0, l2: float = 1e-4, rounds: int = 400,
+    penalty: float = 1.0, l2: float = 1e-4, rounds: int = 400, balance: float = 1 / 3,
 ) -> np.ndarray:
     """Weights (the last is the intercept) of a logistic model with the penalty on score changes.
 
     ``rows`` lists the features present in each text, ``pairs`` the features that only the text or only
-    its counterfactual has. The rarer label weighs more, by the cube root of the labels' ratio, so that
-    toxic texts with few insults are found where most texts are clean.
+    its counterfactual has. The rarer label weighs more, by the labels' ratio to the power of ``balance``.
     """
     share = np.clip(labels.mean(), 1 / len(labels), 1 - 1 / len(labels)) if len(labels) > 1 else 0.5
-    importance = np.where(labels == 1, (1 - share) ** (1 / 3), share ** (1 / 3))
+    importance = np.where(labels == 1, (1 - share) ** balance, share**balance)
     importance /= importance.mean()
     row, at = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.array([i for r in rows for i in r], int)
     pair = np.repeat(np.arange(len(pairs)), [len(a) + len(b) for a, b in pairs])
@@ -85,6 +86,21 @@ def fit(
     return weights
 
 
+def best_balance(rows: list[list[int]], pairs: list[tuple[list[int], list[int]]], labels: np.ndarray, size: int, penalty: float, folds: int = 3) -> float:
+    """Of some values of ``balance`` the one with the best F1 score on texts left out of the fit; the smallest of equals."""
+    fold, found = np.random.default_rng(0).permutation(len(rows)) % folds, {}
+    for balance in BALANCES:
+        hits = flagged = 0
+        for k in range(folds):
+            learn, check = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+            weights = fit([rows[i] for i in learn], [pairs[i] for i in learn if any(map(len, pairs[i]))], labels[learn], size, penalty, rounds=100, balance=balance)
+            toxic = np.array([weights[rows[i]].sum() + weights[-1] >= 0 for i in check], bool)
+            hits += int((toxic & (labels[check] == 1)).sum())
+            flagged += int(toxic.sum())
+        found[balance] = 2 * hits / max(1, flagged + int(labels.sum()))
+    return max(BALANCES, key=found.get)
+
+
 def train(
     labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS,
     min_texts: int = 5, min_lift: float = 4.0, terms=IDENTITY_TERMS, penalty: float = 1.0,
@@ -130,8 +146,10 @@ def train(
             yield pd.DataFrame(found, columns=["own", "gone", "come"])
 
     table = known.select(present("text").alias("p"), "label").select("p.*", "label").toPandas()
-    pairs = [(list(a), list(b)) for a, b in zip(table["gone"], table["come"]) if len(a) or len(b)]
-    weights = fit([list(r) for r in table["own"]], pairs, table["label"].to_numpy(), len(number), penalty)
+    rows, labels = [list(r) for r in table["own"]], table["label"].to_numpy()
+    pairs = [(list(a), list(b)) for a, b in zip(table["gone"], table["come"])]
+    balance = best_balance(rows, pairs, labels, len(number), penalty)
+    weights = fit(rows, [p for p in pairs if any(map(len, p))], labels, len(number), penalty, balance=balance)
     return {f: float(weights[i]) for f, i in number.items()}, float(weights[-1])
 
 

@@ -1,11 +1,13 @@
 """URL filtering: host and path rules first, then a character language model for URLs without a rule.
 
 URLs that a rule accepts or rejects are the labelled samples of two Markov models. Other URLs are judged
-by the difference of their log-likelihoods per character, with a limit calibrated on accepted URLs.
+by the difference of their log-likelihoods per character, with a limit calibrated on accepted URLs. The models
+don't see the names that rules are made of, or they would only learn the rules again.
 """
 
 from __future__ import annotations
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,17 @@ def _matches(host: Column, path: Column, rule: str) -> Column:
     return ((host == rule_host) | host.endswith("." + rule_host)) & path.startswith(slash + rest)
 
 
+def _unruled(host: Column, path: Column, rules: dict[str, str]) -> Column:
+    """Address in lower case, without host labels and path segments that occur in any rule."""
+    labels = {re.escape(w) for r in rules for w in r.partition("/")[0].split(".") if w}
+    segments = {re.escape(w) for r in rules for w in r.partition("/")[2].split("/") if w}
+    if labels:
+        host = F.regexp_replace(host, rf"(?:^|\.)(?:{'|'.join(sorted(labels))})(?=\.|$)", "")
+    if segments:
+        path = F.regexp_replace(path, rf"/(?:{'|'.join(sorted(segments))})(?=/|$)", "")
+    return F.concat(host, F.translate(path, ascii_uppercase, ascii_lowercase))
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", false_alarms: float = 0.01) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``ratio`` and ``verdict`` (allow or block).
 
@@ -45,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", false_
         .withColumn("rule", found)
         .withColumn("verdict", by_rule)
     )
-    address = F.concat(host, F.translate(path, ascii_uppercase, ascii_lowercase))
+    address = _unruled(host, path, rules)
     samples = judged.where("rule is not null").select(address.alias("address"), (F.col("verdict") == "block").alias("rejected"))
     table = MODEL.fit(samples, "address", "rejected")
     if table is None:
