@@ -58,6 +58,10 @@ class Leaves:
         return row, node
 
 
+#: Share of the distance to the last neighbour within which an approximate search looks into further leaves.
+NEAR_SHARE = 0.5
+
+
 def _nearest(places: np.ndarray, points: np.ndarray, keys: np.ndarray, wanted: int, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distances (their squares times ``scale``) and keys of the ``wanted`` points nearest to each place; ``keys`` are sorted."""
     block = max(1, 2_000_000 // max(1, len(keys)))
@@ -129,8 +133,9 @@ def _search(
     asking = queries.select(col(key_col).cast("long").alias("qkey"), group.cast("long").alias("grp"), *values)
     own = asking.select(*place).distinct().withColumn("radius", F.lit(0.0))
     found = searched(own.mapInPandas(deal, f"{shape}, radius double, leaf long")).checkpoint(eager=True)
-    if exact and any(t.depth for t in trees.values()):
-        wider = found.select(*place, "radius", F.col("leaf").alias("home")).mapInPandas(deal, f"{shape}, radius double, home long, leaf long")
+    if any(t.depth for t in trees.values()):
+        reach = F.col("radius") * (1.0 if exact else NEAR_SHARE)
+        wider = found.select(*place, reach.alias("radius"), F.col("leaf").alias("home")).mapInPandas(deal, f"{shape}, radius double, home long, leaf long")
         found = found.unionByName(searched(wider.where("leaf <> home")))
     near = found.select(*place, F.explode(F.arrays_zip("dist", "ckey")).alias("near"))
     rank = F.row_number().over(Window.partitionBy(*place).orderBy("near"))
@@ -154,7 +159,8 @@ def knn(
 
     Both inputs carry a long ``key_col`` (unique among the candidates), the ``features`` (no nulls) and
     optionally ``group_col``, which has few distinct values. With ``exclude_self`` a candidate with the query's
-    key is skipped. Without ``exact`` only a query's own leaf is searched, which can miss neighbours beyond its edge.
+    key is skipped. Without ``exact`` only leaves within half of the distance to the last neighbour found are searched besides
+    a query's own, which misses few neighbours and reads far fewer leaves.
     """
     group = col(group_col) if group_col else F.lit(0)
     found = _search(queries, candidates, features, k, group, exclude_self, key_col, leaf_rows, exact)

@@ -88,13 +88,13 @@ def _synthesise(real: DataFrame, quotas: DataFrame, neighbours: DataFrame, featu
 
 
 def smote(df: DataFrame, features: Sequence[str], target: str, seed: int = 42, k: int = 5,
-          salt: str = "smote", exact: bool = True) -> DataFrame:
+          salt: str = "smote", exact: bool = True, neighbours: DataFrame | None = None) -> DataFrame:
     """Grow each smaller class to the largest with synthetic rows on segments between a row and one
     of its ``k`` nearest same-class rows (fewer when the class is small; a copy for a one-row class).
 
     Input carries ``rid``; output has ``rid`` and ``copy`` (together the row's key; ``copy`` is 0 for a real row
     and counts its synthetic ones), the features, the target and ``is_synthetic``. Without ``exact`` the
-    neighbours are approximate, which saves a second pass over large tables."""
+    neighbours are approximate, which reads less of large tables. ``neighbours`` gives them as ``knn`` returns them."""
     real = df.select("rid", F.lit(0).cast("long").alias("copy"), *features, target, F.lit(False).alias("is_synthetic"))
     sizes = class_sizes(real, target)
     if len(sizes) < 2 or len(set(sizes.values())) == 1:
@@ -103,7 +103,8 @@ def smote(df: DataFrame, features: Sequence[str], target: str, seed: int = 42, k
     minority = real.join(quotas.filter(F.col("quota") > 0).select("rid"), "rid", "left_semi")
     small_classes = [c for c, n in sizes.items() if n < max(sizes.values())]
     pool = real.filter(F.col(target).isin(small_classes))
-    neighbours = knn(minority, pool, features, k, group_col=target, exact=exact)
+    if neighbours is None:
+        neighbours = knn(minority, pool, features, k, group_col=target, exact=exact)
     synth = _synthesise(real, quotas, neighbours, features, target, seed, salt, k)
     return real.unionByName(synth)
 

@@ -3,6 +3,8 @@ with validation stopping, evaluation and scoring of new patients."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from clinicohort.models import training
 from clinicohort.operators import cohorts as cohort_ops
 from clinicohort.operators import impute, resample
 from clinicohort.operators.metrics import binary_metrics
+from clinicohort.operators.neighbors import knn
 from clinicohort.operators.panels import latest_snapshot
 from clinicohort.plans.common import run_dir, write_table
 from clinicohort.plans.panels import drop_incomplete as complete_snapshot
@@ -191,5 +194,50 @@ def resample_smote_tomek(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 
 def approx_neighbour_oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """SMOTE for very large snapshots: neighbours are searched only in a row's own part of space."""
+    """SMOTE for very large snapshots: neighbours are searched in a row's own part of space and in those close by."""
     return _public(resample.smote(_complete_rows(spark, data_dir), FEATURES, TARGET, seed, salt="approx", exact=False))
+
+
+def approx_neighbour_oversample_bounds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
+                                       out_dir: str | None = None) -> DataFrame:
+    """The approximate neighbours that synthetic rows are built from, with their exact distances.
+
+    One row per subject of the smaller class and neighbour; none if both classes have equally many subjects or
+    one has none. Also writes the snapshot oversampled with these neighbours."""
+    out = run_dir(spark, "approx_neighbour_oversample_bounds", out_dir)
+    rows = _complete_rows(spark, data_dir)
+    sizes = resample.class_sizes(rows, TARGET)
+    uneven = len(sizes) == 2 and len(set(sizes.values())) == 2
+    smaller = rows.where(F.col(TARGET) == min(sizes, key=sizes.get)) if uneven else rows.limit(0)
+    near = knn(smaller, smaller, FEATURES, k, exact=False)
+    near = write_table(near, f"{out}/neighbours")
+    write_table(_public(resample.smote(rows, FEATURES, TARGET, seed, k, neighbours=near)), f"{out}/oversampled")
+    return near.select(F.col("qkey").alias("subject_id"), F.col("ckey").alias("neighbour_id"),
+                       F.col("nn_rank").cast("int").alias("rank"), F.col("dist").alias("distance"))
+
+
+#: Readings of two patients, in the order of ``FEATURES``.
+ENTERED = ((120.0, 99.0, 20.0, 36.8), (None, 70.0, 17.0, None))
+
+
+def score_entered(model: PipelineModel, records: Sequence[Sequence[float | None]], features: Sequence[str]) -> DataFrame:
+    """Class and reading text of records typed in as plain values, one row per record, numbered from 1.
+
+    Missing and NaN values are shown as null and become the sentinel before scoring, as in training."""
+    spark = SparkSession.active()
+    schema = "record int, " + ", ".join(f"`{f}` double" for f in features)
+    clean = [(n, *[None if v is None or v != v else float(v) for v in r]) for n, r in enumerate(records, start=1)]
+    entered = spark.createDataFrame(clean, schema)
+    scored = training.predictions(model, entered.na.fill(presets.MISSING_SENTINEL, subset=list(features)))
+    scored = scored.select("record", "prediction", prediction_text("prediction").alias("diagnosis_text"))
+    return entered.join(scored, "record")
+
+
+def score_entered_records(spark: SparkSession, data_dir: str, records: Sequence[Sequence[float | None]] = ENTERED,
+                          model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score typed-in vital signs with a saved model (trained here when none is given)."""
+    out = run_dir(spark, "score_entered_records", out_dir)
+    if model_path is None:
+        snapshot_to_validated_model(spark, data_dir, out_dir=f"{out}/model_job")
+        model_path = f"{out}/model_job/train/model"
+    return write_table(score_entered(PipelineModel.load(model_path), records, FEATURES), f"{out}/scored")

@@ -8,6 +8,7 @@ timestamps keep microseconds. Reading uses the declared schema, never inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -51,3 +52,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def read_positional(spark: SparkSession, path: str, fields: dict[int, tuple[str, str]]) -> DataFrame:
+    """Columns of a CSV folder taken by position, whatever its header names are.
+
+    ``fields`` maps positions, counted from 0, to a name and a type. Empty fields and ``\\N`` give null, and so does NaN in
+    a number; a text that is no number stops the job."""
+    plain = {"quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true"}
+    width = len(spark.read.options(**plain, header="true", inferSchema="false").csv(path).columns)
+    schema = ", ".join(f"f{i} string" for i in range(width))
+    rows = spark.read.schema(schema).options(**plain, header="true", enforceSchema="true").csv(path)
+
+    def value(at: int, kind: str):
+        text = F.when(~F.col(f"f{at}").isin("", "\\N"), F.col(f"f{at}"))
+        number = text.cast(kind)
+        return F.nanvl(number, F.lit(None).cast(kind)) if kind in ("double", "float") else number
+
+    return rows.select(*[value(at, kind).alias(name) for at, (name, kind) in fields.items()])

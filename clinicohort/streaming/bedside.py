@@ -62,6 +62,10 @@ def read_upserted(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> Dat
 
 # Clean readings.
 
+#: Times as JSON text to the microsecond, so that readings within one millisecond stay apart.
+EXACT_TIMES = {f"timestamp{kind}Format": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" for kind in ("", "NTZ")}
+
+
 def ingest_batches(batch: DataFrame, d_items: DataFrame, quarantine_dir: str, batch_id: int) -> DataFrame:
     """One micro-batch: quarantine unknown items, clean the rest, collapse in-batch copies."""
     items = d_items.select("itemid").distinct()
@@ -70,7 +74,7 @@ def ingest_batches(batch: DataFrame, d_items: DataFrame, quarantine_dir: str, ba
     content = [c for c in batch.columns if c != "row_id"]
     known = batch.join(items, "itemid", "left_semi")
     deduped = known.groupBy(*content).agg(F.min("row_id").alias("row_id"))
-    deduped = deduped.withColumn("_content", F.sha2(F.to_json(F.struct(*content)), 256))
+    deduped = deduped.withColumn("_content", F.sha2(F.to_json(F.struct(*content), EXACT_TIMES), 256))
     return deduped.withColumns({
         "value": trim_or_null("value", CHART_NULL_TOKENS),
         "valuenum": nan_to_null("valuenum"),

@@ -6,9 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
-from clinicohort.sources.csv import read_csv, write_csv
+from clinicohort.plans.ingest import upsert_latest_readings
+from clinicohort.sources.csv import read_csv, read_positional, write_csv
 from clinicohort.sources.ingest import clean_chartevents
 from clinicohort.sources.tables import CHARTEVENTS, LABEVENTS
+from clinicohort.streaming.bedside import ingest_batches
 
 
 def test_csv_round_trip_is_exact(spark):
@@ -42,3 +44,28 @@ def test_chartevents_cleaning(spark):
     assert got[10]["value"] == "80" and got[10]["valueuom"] == "bpm"
     assert got[12]["value"] is None and got[12]["valuenum"] is None
     assert [r["row_id"] for r in quarantine.collect()] == [13]
+
+
+def test_columns_by_position_ignore_header_names(spark, tmp_path):
+    # Made-up delivery with repeated header names, and commas, quotes and a line break inside fields.
+    (tmp_path / "part.csv").write_text('a,a,b\n7,"x, ""y""\nz",1.5\n8,,NaN\n8,,\n9,"",-2\n')
+    got = read_positional(spark, str(tmp_path), {2: ("number", "double"), 0: ("id", "long")}).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1.5, 7), (None, 8), (None, 8), (-2.0, 9)], key=str)
+
+
+def test_latest_readings_start_anew_when_the_table_is_replaced(spark, tmp_path):
+    t = dt.datetime(2150, 1, 1)
+    for value in (80.0, 90.0):
+        # Made-up readings; the second table replaces the first at the same path.
+        rows = [(i, 1, 2, 3, None, t, t, 220045, str(value), value + i, "bpm", 0) for i in range(6)]
+        spark.createDataFrame(rows, CHARTEVENTS).write.mode("overwrite").parquet(f"{tmp_path}/chartevents.parquet")
+        for _ in range(2):
+            assert [r["valuenum"] for r in upsert_latest_readings(spark, str(tmp_path)).collect()] == [value + 5]
+
+
+def test_readings_a_microsecond_apart_are_no_copies(spark, tmp_path):
+    times = [dt.datetime(2150, 1, 1, 0, 0, 0, m) for m in (1, 2, 2)]
+    rows = [(i, 1, 2, 3, None, t, None, 220045, "80", 80.0, "bpm", 0) for i, t in enumerate(times)]
+    items = spark.createDataFrame([(220045,)], "itemid long")
+    batch = ingest_batches(spark.createDataFrame(rows, CHARTEVENTS), items, str(tmp_path), 0)
+    assert batch.select("_content").distinct().count() == 2

@@ -68,3 +68,17 @@ def test_masked_knn_uses_jointly_observed_features(spark):
         cand = pdf["rid"].to_numpy()[ok]
         order = np.lexsort((cand, d[ok]))[:3]
         assert got.get(int(q), []) == [int(c) for c in cand[order]]
+
+
+def test_approximate_neighbours_are_mostly_right(spark):
+    """At least nine of ten neighbours are as near as the exact ones, and their distances are exact."""
+    rng = np.random.default_rng(4)
+    pdf = pd.DataFrame({"rid": np.arange(6000), **{f"x{i}": rng.normal(0, 1, 6000) for i in range(4)}})
+    df, feats = spark.createDataFrame(pdf), [f"x{i}" for i in range(4)]
+    got = knn(df, df, feats, 5, leaf_rows=64, exact=False).toPandas()
+    x = pdf[feats].to_numpy()
+    assert len(got) == 5 * len(pdf) and not (got["qkey"] == got["ckey"]).any()
+    true = np.sqrt(((x[got["qkey"]] - x[got["ckey"]]) ** 2).sum(axis=1))
+    assert np.allclose(got["dist"], true)
+    limit = np.array([np.partition(np.sqrt(((x - p) ** 2).sum(axis=1)), 5)[5] for p in x])
+    assert (got["dist"].to_numpy() <= limit[got["qkey"]] + 1e-9).mean() >= 0.9
