@@ -178,3 +178,10 @@ def test_the_rarer_label_weighs_more():
         rows = [[0]] * (10 + others) + [[]] * (110 - others)
         weights = toxicity.fit(rows, [], np.array([1.0] * 10 + [0.0] * 110), 1)
         assert (weights.sum() > 0) == flagged and weights[-1] < 0
+
+
+def test_menus_with_one_entry_per_line_are_navigation():
+    menu = ["Home", "", "Products", "Our team", "Contact", "News", "Careers", "Site map"]
+    poem = ["The rain came down on the old grey stones", "and nobody called my name"] * 4
+    assert line_rules.in_menus([*poem, *menu, "Welcome to our page."]) == {8, 10, 11, 12, 13, 14, 15}
+    assert not line_rules.in_menus(menu[:4])
