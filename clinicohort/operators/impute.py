@@ -7,16 +7,17 @@ is applied back as a Column expression (no Python in the per-row path).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicohort.config import checkpoint_dir, ship_package
+from clinicohort.config import ship_package
 from clinicohort.functions.values import col, nan_to_null
 from clinicohort.operators.neighbors import masked_knn
 
@@ -79,14 +80,42 @@ def ridge_impute(df: DataFrame, features: Sequence[str], alpha: float = 0.1) ->
 
 
 ROWS_PER_TASK = 100_000
+ROWS_PER_BLOCK = 4096
+#: Columns fitted in one pass; it sums the rows of each of their gap patterns apart, so at most 2 to this power matrices.
+COLUMNS_PER_PASS = 6
 
 
-def _refilled(x: np.ndarray, observed: np.ndarray, fits: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
-    """``x`` after filling the gaps of one column after another, each from the then current others."""
+def _block(values: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled columns with gaps at their mean, a last line of ones, and which cells were observed."""
+    seen = ~np.isnan(values)
+    x = np.where(seen, (values - mean[:, None]) / scale[:, None], 0.0)
+    return np.vstack([x, np.ones((1, x.shape[1]))]), seen
+
+
+def _refill(x: np.ndarray, seen: np.ndarray, fits: Sequence[tuple[int, np.ndarray]]) -> None:
+    """Fill the gaps of one column after another in place, each from the then current others."""
     for target, beta in fits:
-        gaps = ~observed[:, target]
-        x[gaps, target] = x[gaps] @ beta[:-1] + beta[-1]
-    return x
+        np.copyto(x[target], beta @ x, where=~seen[target])
+
+
+def _fit_in_turn(group: Sequence[int], sums: dict[int, np.ndarray], alpha: float) -> list[tuple[int, np.ndarray]]:
+    """Ridge fits of the columns ``group``, each after the gaps of those before it were filled.
+
+    ``sums`` has the cross-products of the rows per gap pattern: bit k is set where column k of the group was observed.
+    Filling a column is linear in the others, so its effect on the cross-products follows without another pass."""
+    size = len(next(iter(sums.values())))
+    fits = []
+    for k, target in enumerate(group):
+        known = sum(g for p, g in sums.items() if p >> k & 1)
+        others = [j for j in range(size) if j != target]
+        penalty = alpha * np.diag([1.0] * (size - 2) + [0.0])
+        beta = np.zeros(size)
+        beta[others] = np.linalg.solve(known[np.ix_(others, others)] + penalty, known[others, target])
+        fits.append((target, beta))
+        step = np.eye(size)
+        step[target] = beta
+        sums = {p: g if p >> k & 1 else step @ g @ step.T for p, g in sums.items()}
+    return fits
 
 
 def iterative_impute(
@@ -100,12 +129,10 @@ def iterative_impute(
     in turn, regress each on the current others over its observed rows, and refresh its missing cells.
     Stops when no filled cell moves by more than ``tolerance`` x the column's observed range.
 
-    Columns are scaled by their range. A fit takes one pass that sums small cross-product matrices; the
-    refreshed cells are recomputed from the round's fits, and written once per round. Returns the
-    imputed frame, the rounds run and the last largest relative change."""
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    ship_package(spark)
+    Columns are scaled by their range. A pass over blocks of rows sums the cross-products that several columns'
+    fits need. The blocks are kept on disk for one round; the imputed frame recomputes its cells from all fits.
+    Returns that frame, the rounds run and the last largest relative change."""
+    ship_package(df.sparkSession)
     base = df.withColumns({f: nan_to_null(f) for f in features})
     first = base.agg(*[fn(col(f)).alias(f"{name}{i}") for i, f in enumerate(features)
                        for name, fn in (("m", F.avg), ("lo", F.min), ("hi", F.max), ("n", F.count))],
@@ -118,49 +145,74 @@ def iterative_impute(
     gaps = [t for t, i in enumerate(active) if first[f"n{i}"] < first["rows"]]
     if not gaps:
         return base, 0, 0.0
-    scaled = [F.coalesce((col(f) - F.lit(float(m))) / F.lit(float(s)), F.lit(0.0)) for f, m, s in zip(names, mean, scale)]
-    work = base.withColumns({"_x": F.array(*scaled), "_seen": F.array(*[col(f).isNotNull() for f in names])})
-    # Many short passes follow, so partitions are sized by rows: small tables take one task each.
-    work = work.repartition(1 + first["rows"] // ROWS_PER_TASK).checkpoint(eager=True)
-    change = 0.0
-
-    def cross_products(target: int, fits: list):
-        def sums(batches):
-            total = np.zeros((q + 1, q + 1))
-            for pdf in batches:
-                if len(pdf):
-                    seen = np.stack(pdf["_seen"])
-                    rows = _refilled(np.stack(pdf["_x"]).astype(float), seen, fits)[seen[:, target]]
-                    rows = np.hstack([rows, np.ones((len(rows), 1))])
-                    total += rows.T @ rows
-            yield pd.DataFrame({"g": [total.ravel().tolist()]})
-
-        parts = work.select("_x", "_seen").mapInPandas(sums, "g array<double>")
-        total = parts.select(array_to_vector("g").alias("v")).agg(Summarizer.sum(F.col("v")).alias("s"))
-        return np.array(total.select(vector_to_array("s").alias("a")).first()["a"]).reshape(q + 1, q + 1)
-
+    numbers = [col(f).cast("double").alias(f"x{t}") for t, f in enumerate(names)]
+    layout = "x binary, seen binary, moved double"
+
+    def packed(x: np.ndarray, seen: np.ndarray, moved: float) -> pd.DataFrame:
+        return pd.DataFrame({"x": [x.tobytes()], "seen": [seen.tobytes()], "moved": [moved]})
+
+    def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for pdf in batches:
+            for x, seen in zip(pdf["x"], pdf["seen"]):
+                yield np.frombuffer(x).reshape(q + 1, -1).copy(), np.frombuffer(seen, bool).reshape(q, -1)
+
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for at in range(0, len(pdf), ROWS_PER_BLOCK):
+                yield packed(*_block(pdf.iloc[at : at + ROWS_PER_BLOCK].to_numpy(float).T, mean, scale), 0.0)
+
+    def cross_products(blocks: DataFrame, group: list[int], fits: list) -> dict[int, np.ndarray]:
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total: dict[int, np.ndarray] = {}
+            for x, seen in unpacked(batches):
+                _refill(x, seen, fits)
+                pattern = (1 << np.arange(len(group))) @ seen[group]
+                for p in np.unique(pattern).tolist():
+                    rows = x[:, pattern == p]
+                    total[p] = total.get(p, 0.0) + rows @ rows.T
+            yield pd.DataFrame({"pattern": list(total), "g": [g.ravel() for g in total.values()]})
+
+        parts = blocks.select("x", "seen").mapInPandas(sums, "pattern int, g array<double>").groupBy("pattern")
+        added = parts.agg(Summarizer.sum(array_to_vector("g")).alias("s")).select("pattern", vector_to_array("s").alias("s"))
+        return {r["pattern"]: np.array(r["s"]).reshape(q + 1, q + 1) for r in added.collect()}
+
+    def moved_on(blocks: DataFrame, fits: list) -> DataFrame:
+        def refill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for x, seen in unpacked(batches):
+                before = x.copy()
+                _refill(x, seen, fits)
+                yield packed(x, seen, float(np.abs(x - before).max()))
+
+        return blocks.mapInPandas(refill, layout).persist(StorageLevel.DISK_ONLY)
+
+    blocks = base.select(*numbers).mapInPandas(start, layout).repartition(1 + first["rows"] // ROWS_PER_TASK)
+    blocks = blocks.persist(StorageLevel.DISK_ONLY)
+    all_fits: list[tuple[int, np.ndarray]] = []
     for rounds in range(1, max_rounds + 1):
         fits: list[tuple[int, np.ndarray]] = []
-        for target in gaps:
-            gram = cross_products(target, list(fits))
-            others = [j for j in range(q + 1) if j != target]
-            penalty = alpha * np.diag([1.0] * (q - 1) + [0.0])
-            beta = np.zeros(q + 1)
-            beta[others] = np.linalg.solve(gram[np.ix_(others, others)] + penalty, gram[others, target])
-            fits.append((target, beta))
-
-        @F.pandas_udf("array<double>")
-        def refill(x: pd.Series, seen: pd.Series) -> pd.Series:
-            return pd.Series(list(_refilled(np.stack(x).astype(float), np.stack(seen), fits)))
-
-        work = work.withColumn("_new", refill("_x", "_seen")).checkpoint(eager=True)
-        moves = F.array_max(F.zip_with("_new", "_x", lambda a, b: F.abs(a - b)))
-        change = work.agg(F.max(moves).alias("c")).first()["c"] or 0.0
-        work = work.withColumn("_x", F.col("_new")).drop("_new")
+        for at in range(0, len(gaps), COLUMNS_PER_PASS):
+            group = gaps[at : at + COLUMNS_PER_PASS]
+            fits += _fit_in_turn(group, cross_products(blocks, group, list(fits)), alpha)
+        all_fits += fits
+        refreshed = moved_on(blocks, fits)
+        change = refreshed.agg(F.max("moved").alias("c")).first()["c"]
+        blocks.unpersist()
+        blocks = refreshed
         if change <= tolerance:
             break
-    filled = {f: F.coalesce(col(f), F.col("_x")[t] * F.lit(float(scale[t])) + F.lit(float(mean[t]))) for t, f in enumerate(names)}
-    return work.withColumns(filled).drop("_x", "_seen"), rounds, float(change)
+    blocks.unpersist()
+
+    @F.pandas_udf(", ".join(f"x{t} double" for t in range(q)))
+    def filled(rows: pd.DataFrame) -> pd.DataFrame:
+        x, seen = _block(rows.to_numpy(float).T, mean, scale)
+        for at in range(0, len(rows), ROWS_PER_BLOCK):
+            part = np.ascontiguousarray(x[:, at : at + ROWS_PER_BLOCK])
+            _refill(part, seen[:, at : at + ROWS_PER_BLOCK], all_fits)
+            x[:, at : at + ROWS_PER_BLOCK] = part
+        return pd.DataFrame((x[:q] * scale[:, None] + mean[:, None]).T, columns=rows.columns)
+
+    imputed = base.withColumn("_filled", filled(F.struct(*numbers)))
+    return imputed.withColumns({f: F.coalesce(col(f), F.col(f"_filled.x{t}")) for t, f in enumerate(names)}).drop("_filled"), rounds, change
 
 
 def knn_impute(df: DataFrame, features: Sequence[str], k: int = 5, key_col: str = "subject_id") -> DataFrame:

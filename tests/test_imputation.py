@@ -57,6 +57,23 @@ def test_chained_imputation_takes_columns_in_turn(spark):
     assert np.abs(got["a"].to_numpy()[gaps] - full[gaps, 0]).mean() < 2.0
 
 
+def test_many_columns_are_fitted_in_few_passes(spark):
+    rng = np.random.default_rng(5)
+    full = rng.normal(size=(400, 3)) @ rng.normal(size=(3, 14)) + rng.normal(size=(400, 14)) * 0.1
+    holes = np.where(rng.random(full.shape) < 0.3, np.nan, full)
+    names = [f"v{i}" for i in range(14)]
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(holes)], ["id", *names]).repartition(2)
+    spark.sparkContext.setJobGroup("chained imputation", "passes of one round")
+    try:
+        out, _, _ = impute.iterative_impute(df, names, max_rounds=1)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("chained imputation")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 14
+    got = out.toPandas().sort_values("id")[names].to_numpy(float)
+    assert np.allclose(got, chained(holes, 1)[0], atol=1e-6)
+
+
 def test_row_keys_stay_unique_at_any_class_ratio(spark):
     rows = [(2**52 + i, float(i), float(i % 3), int(i == 0)) for i in range(60)]
     df = resample.with_row_keys(spark.createDataFrame(rows, "subject_id long, x0 double, x1 double, y int"))
