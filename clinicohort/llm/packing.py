@@ -156,7 +156,7 @@ def pack(
     shard_size: int = 65_536,
     islands: int = 2,
     epochs: int = 2,
-    generations: int = 2,
+    generations: int = 20,
 ) -> DataFrame:
     """``df`` with the ``sequence_id`` and ``offset`` of each row; a sequence holds at most ``capacity``.
 

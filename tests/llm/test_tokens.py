@@ -119,3 +119,11 @@ def test_packed_documents_fill_sequences_without_gaps(spark):
         assert at <= 1024
     assert len(sequences) <= 1.05 * sum(r["length"] for r in rows) / 1024 + 3
     assert packing.pack(cut.limit(0)).count() == 0
+
+
+def test_packing_searches_beyond_its_first_generations(spark):
+    # Made-up lengths, mostly two to a sequence, for which best fit alone leaves gaps.
+    lengths = np.clip(np.random.default_rng(0).normal(420, 120, 12_000).astype(int), 200, 1024)
+    rows = spark.createDataFrame([(int(n),) for n in lengths], "length int").coalesce(1)
+    used = lambda packed: packed.select("sequence_id").distinct().count()
+    assert used(packing.pack(rows)) < used(packing.pack(rows, generations=2))
