@@ -68,28 +68,26 @@ def merged_panel(
     event tables), one row per (subject, charttime) present in either, relabelled by subject.
 
     The vitals panel and the lab panel are kept as separate column families (as two joined pivots
-    would be), but computed in one aggregate over the union of the events."""
+    would be), but taken from the union of the events. The bedside reading counts before the lab result, then the first
+    by delivery. Each item's texts are reduced first and the wide row is put together from one map, so rows stay
+    narrow until they are written."""
     cols = ["subject_id", "charttime", "itemid", "value", "valueuom"]
-    chart = chartevents.select(*cols, F.col("row_id").alias("_seq"), F.lit(0).alias("_src"))
-    labs = labevents.select(*cols, F.col("labevent_id").alias("_seq"), F.lit(1).alias("_src"))
-    events = chart.unionByName(labs)
-    order = F.struct(F.col("_src"), F.col("_seq"))
-    wanted = set(vital_items) | set(lab_items)
-    aggs = []
-    names = []
-    for family in (vital_items, lab_items):
-        for item_id, name in family.items():
-            for source, suffix in VALUE_AND_UNIT.items():
-                v = F.col(source)
-                out = f"{name}{suffix}"
-                aggs.append(F.min_by(v, F.when((F.col("itemid") == item_id) & v.isNotNull(), order)).alias(out))
-                names.append(out)
-    wide = events.filter(F.col("itemid").isin(list(wanted))).groupBy("subject_id", "charttime").agg(*aggs)
-    value_names = [f"{n}" for fam in (vital_items, lab_items) for n in fam.values()]
-    keep = F.lit(False)
-    for n in value_names:
-        keep = keep | F.col(f"`{n}`").isNotNull()
-    wide = wide.filter(keep)
+    chart = chartevents.select(*cols, F.lit(0).alias("_src"), F.col("row_id").alias("_seq"))
+    labs = labevents.select(*cols, F.lit(1).alias("_src"), F.col("labevent_id").alias("_seq"))
+    events = chart.unionByName(labs).filter(F.col("itemid").isin([*vital_items, *lab_items]))
+    filled = lambda c: F.when(F.col(c).isNotNull(), F.struct("_src", "_seq"))
+    # Dealt by time once; both aggregates keep that layout.
+    cells = events.repartition("subject_id", "charttime").groupBy("subject_id", "charttime", "itemid").agg(
+        *[F.min_by(c, filled(c)).alias(c) for c in VALUE_AND_UNIT]
+    )
+    rows = cells.groupBy("subject_id", "charttime").agg(
+        F.map_from_entries(F.collect_list(F.struct("itemid", F.struct(*VALUE_AND_UNIT)))).alias("_cells"),
+        F.bool_or(F.col("value").isNotNull()).alias("_any"),
+    )
+    wide = rows.filter("_any").select("subject_id", "charttime", *[
+        F.col("_cells")[F.lit(item).cast("long")][source].alias(f"{name}{suffix}")
+        for family in (vital_items, lab_items) for item, name in family.items() for source, suffix in VALUE_AND_UNIT.items()
+    ])
     lab = labels.select("subject_id", F.col("has_disease").alias(label_col))
     return wide.join(lab, "subject_id", "left")
 
