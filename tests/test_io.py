@@ -27,6 +27,15 @@ def test_csv_round_trip_is_exact(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    path = str(tmp_path / "out")
+    df = spark.range(10).selectExpr("id", "concat('line', char(10), id) AS text").coalesce(1)
+    write_csv(df, path, rows_per_file=4)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    back = read_positional(spark, path, {0: ("id", "long"), 1: ("text", "string")})
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_chartevents_cleaning(spark):
     t = dt.datetime(2150, 1, 1, 0, 0)
     base = (1, 2, 3, None, t, None, 220045, "  80 ", 80.0, " bpm ", 0)
